@@ -96,3 +96,21 @@ def events_cycling_counter(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("{}").alias("value"))
     out = cycling_counter(e, order=("offset", "t_ms", "etype"))
     return out.select("partition", "offset", "out_key", "counter")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for tests.
+EVENTS_WINDOW_COUNTS_SQL = """
+SELECT event_type AS category,
+       (epoch_ms(ts) // 4000) * 4000 AS window_start_ms,
+       (epoch_ms(ts) // 4000) * 4000 + 4000 AS window_end_ms,
+       count(*) AS n
+FROM events WHERE event_type IS NOT NULL
+GROUP BY ALL
+"""
+
+EVENTS_OUTCOME_ROUTES_SQL = """
+SELECT CAST(((user_id % 4) + 4) % 4 AS INTEGER) AS partition, event_id AS "offset",
+       CASE WHEN event_id % 1000 = 999 THEN 'fatal'
+            WHEN event_type = 'error' THEN 'recoverable' ELSE 'ok' END AS route
+FROM events
+"""

@@ -46,3 +46,40 @@ def producer_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_generation(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Stand-in records of the configured producers, one per period, seeded."""
     return generate_records(read_table(spark, data_dir, "producers"), TRAFFIC_END_MS, seed)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for tests.
+OFFSET_AUDIT_SQL = """
+WITH per_offset AS (
+  SELECT partition, "offset", count(*) AS rows, count(DISTINCT records) AS variants
+  FROM records GROUP BY partition, "offset"
+)
+SELECT partition, sum(rows)::BIGINT AS n_rows, count(*)::BIGINT AS n_records,
+       (sum(rows) - count(*))::BIGINT AS n_repeated, min("offset") AS min_offset, max("offset") AS max_offset,
+       (max("offset") - min("offset") + 1 - count(*))::BIGINT AS n_missing,
+       count(*) FILTER (WHERE variants > 1)::BIGINT AS n_conflicts
+FROM per_offset GROUP BY partition
+"""
+
+CONSUMER_LAG_SQL = """
+WITH c AS (
+  SELECT group_id, partition, arg_max(next_offset, (committed_at, next_offset)) AS committed_offset
+  FROM offset_commits WHERE topic = 'ingest' GROUP BY ALL
+), b AS (
+  SELECT partition, min("offset") AS log_start, max("offset") + 1 AS log_end FROM records GROUP BY partition
+)
+SELECT c.group_id, c.partition, c.committed_offset, b.log_start, b.log_end,
+       CASE WHEN b.log_end IS NULL THEN 'no_records'
+            WHEN c.committed_offset < b.log_start OR c.committed_offset > b.log_end THEN 'out_of_range'
+            ELSE 'ok' END AS status,
+       CASE WHEN b.log_end IS NOT NULL AND c.committed_offset BETWEEN b.log_start AND b.log_end
+            THEN b.log_end - c.committed_offset END AS lag
+FROM c LEFT JOIN b USING (partition)
+"""
+
+PRODUCER_RETRY_DUPLICATES_SQL = """
+WITH once AS (SELECT DISTINCT ON (partition, "offset") * FROM records)
+SELECT partition, key, min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS n
+FROM once WHERE key IS NOT NULL AND value IS NOT NULL AND "timestamp" IS NOT NULL
+GROUP BY partition, key, value, "timestamp" HAVING count(*) >= 2
+"""

@@ -73,3 +73,18 @@ def compacted_table_upsert(spark: SparkSession, data_dir: str, batch_ms: int = 3
     if table is None:
         return spark.createDataFrame([], "key string, value string, partition int, offset bigint")
     return S.live_rows(table).select("key", "value", "partition", "offset")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for tests.
+LATEST_BY_KEY_SQL = """
+WITH once AS (SELECT DISTINCT ON (partition, "offset") * FROM records WHERE key IS NOT NULL),
+latest AS (SELECT partition, key, arg_max(value, "offset") AS value,
+                  arg_max(value IS NULL, "offset") AS deleted FROM once GROUP BY partition, key)
+SELECT partition, key, value FROM latest WHERE NOT deleted
+"""
+
+DRAIN_ON_START_SQL = """
+SELECT s.store, s.partition, s.key, s.value,
+       s.partition IN (SELECT DISTINCT partition FROM records) AS drained
+FROM store_snapshot s
+"""

@@ -20,7 +20,8 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tallystream") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tallystream",
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A local session for tests and timing runs, with the web UI off."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -32,6 +33,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tally
     )
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -44,13 +47,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     local development session), a folder under the warehouse directory is
     used and registered as the context's checkpoint directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_tallystream_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
