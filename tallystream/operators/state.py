@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallystream.functions import payload as P
 from tallystream.operators.fold import cycling_counter_fold, sorted_fold
+from tallystream.session import materialize
 from tallystream.operators.scan import running_aggregate, offset_levels, running_in_offset_order
 
 
@@ -49,7 +50,7 @@ def running_store_size(records: DataFrame) -> DataFrame:
     """
     r = records.where(F.col("key").isNotNull()).select(
         "partition", "offset", "key", F.col("value").isNotNull().alias("live"))
-    r = r.withColumn("_st", F.struct("offset", "live"))
+    r = materialize(r.withColumn("_st", F.struct("offset", "live")))
     prev = running_aggregate(
         r, "_st", "max", ["partition", "key"], offset_levels(), ["offset"],
         block_keys=["_off_lo"], exclusive="_prev").drop("_off_lo")

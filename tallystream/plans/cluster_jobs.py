@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallystream.operators import clusters as C
 from tallystream.plans.payload_jobs import records_once
+from tallystream.session import materialize
 
 INTERVAL_MS = 5000
 POLL_CAP = 500
@@ -43,7 +44,7 @@ def polled_category_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll and category: size and members (values unchanged) in arrival order."""
     recs = records_once(spark, data_dir)
     polls = C.poll_sizes(recs, INTERVAL_MS, POLL_CAP)
-    every = recs.select("partition", "offset", F.unix_millis("received_at").alias("r_ms"))
+    every = materialize(recs.select("partition", "offset", F.unix_millis("received_at").alias("r_ms")))
     taken = C.assign_polls(every, polls)
     members = C.clusterable(recs, tag_key=None).join(taken.select("partition", "offset", "poll_ms"),
                                                      ["partition", "offset"])

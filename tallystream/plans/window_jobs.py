@@ -15,6 +15,7 @@ from tallystream.operators import windows as W
 from tallystream.operators.fold import resetting_deadline_fold, sorted_fold
 from tallystream.operators.records import categorised, with_payload
 from tallystream.plans.payload_jobs import records_once
+from tallystream.session import materialize
 from tallystream.sources.log import one_per_position, read_table
 
 WINDOW_MS = 4000
@@ -28,7 +29,7 @@ def categorised_once(spark: SparkSession, data_dir: str) -> DataFrame:
     Projecting before deduplicating keeps whole values out of the shuffle.
     """
     c = categorised(read_table(spark, data_dir, "records"))
-    return c.dropDuplicates(["partition", "offset"])
+    return materialize(c.dropDuplicates(["partition", "offset"]))
 
 
 def _marked(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

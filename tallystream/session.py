@@ -71,3 +71,15 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def materialize(df):
+    """Write a DataFrame to the shared checkpoint folder and continue from it.
+
+    Used where a narrow projection of a large input feeds several branches
+    of one plan (the blocks of a running aggregate): the input is read and
+    parsed once, and the lineage after this point starts at the checkpoint,
+    so a lost executor never forces a re-parse of the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
