@@ -11,11 +11,16 @@ a scope grows.  Scopes fold in parallel across tasks.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# Workers receive these functions and classes by value, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def sorted_fold(df: DataFrame, scope: Sequence[str], order: Sequence[str],
                 fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:

@@ -9,10 +9,13 @@ once, and the run is restarted from its checkpoint until it completes.
 
 from __future__ import annotations
 
+import sys
+
 import json
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryException
@@ -23,6 +26,9 @@ from tallystream.session import fresh_dir
 from tallystream.sources.log import read_table
 from tallystream.streaming.jobs import stage_topic, topic_stream
 
+# Workers receive these functions and classes by value, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 OUT_DDL = "partition int, offset bigint, action string, n bigint, key string, value string"
 
