@@ -20,6 +20,21 @@ def records_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_per_position(read_table(spark, data_dir, "records"))
 
 
+def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records table as stored, repeated deliveries included."""
+    return read_table(spark, data_dir, "records")
+
+
+def once_after(df: DataFrame, *extra: str) -> DataFrame:
+    """Count repeated deliveries once after projecting.
+
+    Copies of a log position are identical, so they give identical output
+    rows; deduplicating the narrow result instead of whole records keeps
+    values out of the shuffle.
+    """
+    return df.dropDuplicates(["partition", "offset", *extra])
+
+
 def dedupe_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per log position (topic, partition, offset), all columns kept."""
     return _dedupe(read_table(spark, data_dir, "records")).select(
@@ -28,12 +43,12 @@ def dedupe_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status per record: the first problem that would stop the keyed jobs, or ok."""
-    return R.validate(records_once(spark, data_dir)).select("partition", "offset", "status")
+    return once_after(R.validate(raw_records(spark, data_dir)).select("partition", "offset", "status"))
 
 
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field names, string category and category JSON type of each object value."""
-    return R.parse_payloads(records_once(spark, data_dir))
+    return once_after(R.parse_payloads(raw_records(spark, data_dir)))
 
 
 def quarantine_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +78,11 @@ def flatten_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and distinct original keys per string category."""
-    return R.category_totals(records_once(spark, data_dir))
+    c = once_after(R.categorised(raw_records(spark, data_dir)))
+    return c.groupBy("category").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("key").alias("n_keys"))
 
 
 def assign_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 4 s tumbling window of each categorised record's send time."""
-    c = R.categorised(records_once(spark, data_dir))
+    c = once_after(R.categorised(raw_records(spark, data_dir)))
     return _assign(c, 4000).select("partition", "offset", "category", "window_start_ms", "window_end_ms")

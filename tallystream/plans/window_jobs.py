@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallystream.operators import windows as W
 from tallystream.operators.fold import resetting_deadline_fold, sorted_fold
 from tallystream.operators.records import categorised, with_payload
-from tallystream.plans.payload_jobs import records_once
+from tallystream.plans.payload_jobs import once_after, raw_records, records_once
 from tallystream.session import materialize
 from tallystream.sources.log import one_per_position, read_table
 
@@ -46,7 +46,7 @@ def window_job_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per category in each 4 s window of send time, no lateness rule."""
-    c = categorised(records_once(spark, data_dir))
+    c = once_after(categorised(raw_records(spark, data_dir)))
     return W.window_counts(c, WINDOW_MS).select("category", "window_start_ms", "window_end_ms", "n")
 
 
@@ -135,7 +135,7 @@ def lateness_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_keys_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct original keys per category and one-minute window (HyperLogLog++)."""
-    c = categorised(records_once(spark, data_dir)).where(F.col("key").isNotNull())
+    c = once_after(categorised(raw_records(spark, data_dir))).where(F.col("key").isNotNull())
     w = W.assign_windows(c, 60_000)
     return w.groupBy("category", "window_start_ms").agg(
         F.approx_count_distinct("key", 0.01).cast("double").alias("keys_est"))
@@ -143,6 +143,6 @@ def approx_keys_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_ticket_flush(spark: SparkSession, data_dir: str, interval_ms: int = 5000) -> DataFrame:
     """Per category, the count of each 5 s arrival interval, emitted at its end and reset."""
-    c = categorised(records_once(spark, data_dir))
+    c = once_after(categorised(raw_records(spark, data_dir)))
     fired = ((F.floor(F.col("r_ms") / interval_ms) + 1) * interval_ms).cast("bigint")
     return c.groupBy("category", fired.alias("fired_at_ms")).agg(F.count(F.lit(1)).alias("n"))
