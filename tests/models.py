@@ -1,4 +1,4 @@
-"""Record-at-a-time reference models of the jobs, for tests.
+"""Record-at-a-time models of the jobs, for tests.
 
 Each model walks the rows in order with plain Python state, exactly as the
 rules read, so the distributed plans can be checked against it on small
