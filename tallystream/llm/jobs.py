@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm import decontaminate, embeddings, hyperminhash, mixing, tokenfiles, toxicity, unigram, urls
+from tallystream.llm import decontaminate, embeddings, hyperminhash, mixing, paragraphs, repeats, tokenfiles, toxicity, unigram, urls
 from tallystream.session import fresh_dir
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -75,3 +75,13 @@ def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and unigram tokens of each document."""
     return unigram.count_tokens(_table(spark, data_dir, "documents"), unigram.zipf_scores(unigram.model_pieces(tokenizer_file("piece_bpe_32k.model"))))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without strings of 100 bytes that occurred before."""
+    return repeats.remove_repeats(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paragraphs that an earlier document has too."""
+    return paragraphs.repeated_paragraphs(_table(spark, data_dir, "documents"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import re
 import zlib
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tallystream.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 1 << 22
-_MEMO = 1_500_000
+_MEMO = 1_200_000
 
 #: White space as the split pattern of byte-level BPE means it.
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -49,13 +50,19 @@ class Encoder(dict):
         # A space before more white space or the end isn't such a place.
         self.whole = re.compile("|".join([*special, rf" (?:[{_SPACE}]|$)"]))
         self.split, self.letters = regex.compile(_SPLIT), byte_letters()
+        self.coded = [np.array([i], self.dtype).tobytes() for i in range(self.tokenizer.get_vocab_size())]
 
     def __missing__(self, stretch: str) -> bytes:
-        if len(self) > _MEMO:
-            self.clear()
-        ids = [token.id for part in self.split.findall(stretch)
-               for token in self.model.tokenize(part.encode().decode("latin-1").translate(self.letters))]
-        self[stretch] = found = np.array(ids, self.dtype).tobytes()
+        word = stretch[1:] if stretch.startswith(" ") else stretch
+        plain = word.isascii() and word.isalpha()
+        parts = [stretch] if plain else self.split.findall(stretch)
+        if len(parts) > 1:
+            found = b"".join([self[part] for part in parts])
+        else:
+            shown = stretch.replace(" ", "\u0120") if plain else stretch.encode().decode("latin-1").translate(self.letters)
+            found = b"".join([self.coded[token.id] for token in self.model.tokenize(shown)])
+        if len(self) < _MEMO:  # by then the frequent ones are in
+            self[stretch] = found
         return found
 
     def encode(self, text: str) -> bytes:
@@ -65,6 +72,21 @@ class Encoder(dict):
         return b"".join([self[first], *map(self.__getitem__, [" " + x for x in rest])])
 
 
+@functools.lru_cache(1)
+def shared_encoder(tokenizer_json: str) -> Encoder:
+    """A process's encoder, with all stretches it has seen."""
+    return Encoder(tokenizer_json)
+
+
+def encoder_for(tokenizer_json: str) -> Encoder:
+    """Where a worker can import this package, its encoder serves all of its tasks; else each task has its own."""
+    try:
+        from tallystream.llm import tokenfiles
+    except ImportError:
+        return Encoder(tokenizer_json)
+    return tokenfiles.shared_encoder(tokenizer_json)
+
+
 def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = 0,
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write the ids of every whole text, each followed by ``end_id``, in ascending order of document id.
@@ -79,7 +101,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
         tokenizer_json = file.read()
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer_json), None
+        encoder = encoder_for(tokenizer_json)
         end = np.array([end_id], encoder.dtype).tobytes()
         bits = max(1, int(max(encoder.tokenizer.get_vocab_size() - 1, end_id)).bit_length())
         part, number = TaskContext.get().partitionId(), 0

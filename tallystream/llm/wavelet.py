@@ -29,7 +29,7 @@ class WaveletMatrix:
     def build(cls, tokens: np.ndarray, bits: int) -> WaveletMatrix:
         planes, now = [], tokens
         for level in range(bits - 1, -1, -1):
-            one = (now >> level & 1).astype(bool)
+            one = now & now.dtype.type(1 << level) != 0
             planes.append(np.packbits(one))
             now = np.concatenate((now[~one], now[one]))
         return cls(len(tokens), planes)
@@ -105,11 +105,12 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """The whole sequence, from the last plane back to the first."""
-        now = np.zeros(self.size, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        now = np.zeros(self.size, kind)
         for level in range(len(self.planes) - 1, -1, -1):
             one = np.unpackbits(self.planes[level], count=self.size).astype(bool)
             before = np.empty_like(now)
             before[~one] = now[: self.zeros[level]]
-            before[one] = now[self.zeros[level]:] | np.uint32(1 << (len(self.planes) - 1 - level))
+            before[one] = now[self.zeros[level]:] | kind(1 << (len(self.planes) - 1 - level))
             now = before
         return now
