@@ -17,11 +17,12 @@ from tallystream.llm.tiles import by_tile, spread
 from tallystream.session import materialize
 
 _WORDS = 5  # in a shingle
+_ROWS = 2  # hashes in a band
 
 
 def bands_for(percent: int, recall: float) -> int:
-    """How many single-hash bands find a pair of the given similarity with the wanted chance."""
-    return 1 if percent >= 100 else math.ceil(math.log(1 - recall) / math.log(1 - percent / 100))
+    """How many bands of ``_ROWS`` hashes find a pair of the given similarity with the wanted chance."""
+    return 1 if percent >= 100 else math.ceil(math.log(1 - recall) / math.log(1 - (percent / 100) ** _ROWS))
 
 
 def stretches(texts: kernel.Texts, size: int, reach: int) -> tuple[np.ndarray, kernel.Words]:
@@ -64,7 +65,7 @@ def stretches(texts: kernel.Texts, size: int, reach: int) -> tuple[np.ndarray, k
     return text[chosen], kernel.Words(found.start[place], found.end[place], found.hash[place], np.arange(len(first) + 1) * size)
 
 
-def repeated_paragraphs(documents: DataFrame, percent: int = 80, size: int = 24, reach: int = 26, recall: float = 0.99,
+def repeated_paragraphs(documents: DataFrame, percent: int = 80, size: int = 24, reach: int = 26, recall: float = 0.95,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Paragraphs to remove because an earlier document has them, or nearly so.
 
@@ -89,7 +90,8 @@ def repeated_paragraphs(documents: DataFrame, percent: int = 80, size: int = 24,
                     continue
                 value, bounds = kernel.shingles(words, _WORDS)
                 node = set_keys(value, bounds)[0]
-                least = np.stack([np.minimum.reduceat(kernel.mix(value ^ np.uint64(band * 0x9E3779B9 + 1)), bounds[:-1]) + np.uint64(band) for band in range(bands)], 1)
+                least = [np.minimum.reduceat(kernel.mix(value ^ np.uint64(k * 0x9E3779B9 + 1)), bounds[:-1]) for k in range(bands * _ROWS)]
+                least = np.stack([kernel.mix(kernel.mix(a + np.uint64(band)) + b) for band, (a, b) in enumerate(zip(least[::2], least[1::2]))], 1)
                 low, high = words.start[::size] - texts.bounds[text], words.end[size - 1::size] - texts.bounds[text]
                 row = np.repeat(np.arange(len(text)), bands)
                 yield pa.RecordBatch.from_arrays(
