@@ -20,8 +20,14 @@ def _c(col: Column | str) -> Column:
 
 
 def parse(value: Column | str) -> Column:
-    """The value as VARIANT, or NULL when it is NULL or not valid JSON text."""
-    return F.try_parse_json(_c(value))
+    """The value as VARIANT, or NULL when it is NULL or not valid JSON text.
+
+    The parser stops after one value, whatever follows.  Wrapped in an array
+    before a marker, a value with more text behind it no longer passes.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _c(value), F.lit(',"end-of-value"]')))
+    alone = (F.try_variant_get(wrapped, "$[1]", "string") == "end-of-value") & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def value_kind(value: Column | str, parsed: Column | str) -> Column:

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import PandasUDFType, pandas_udf
 
 RECOVERABLE_ROOT = "java.lang.IllegalStateException"
 CAUSE_HEADER = "exception cause"
@@ -203,13 +205,9 @@ def apply_function(df: DataFrame, fn: Callable) -> DataFrame:
     function is marked non-deterministic so it is not re-planned, and callers
     should persist or write the result before fanning out to several outputs.
     """
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
-
     schema = "ok boolean, result struct<key:string,value:string>, error_types array<string>, error_message string"
 
-    @pandas_udf(schema)
-    def call(keys: pd.Series, values: pd.Series) -> pd.DataFrame:
+    def call(keys, values):
         oks, results, types, messages = [], [], [], []
         for k, v in zip(keys, values):
             try:
@@ -221,4 +219,4 @@ def apply_function(df: DataFrame, fn: Callable) -> DataFrame:
                 messages.append(str(exc))
         return pd.DataFrame({"ok": oks, "result": results, "error_types": types, "error_message": messages})
 
-    return df.withColumn("outcome", call.asNondeterministic()(F.col("key"), F.col("value")))
+    return df.withColumn("outcome", pandas_udf(call, schema, PandasUDFType.SCALAR).asNondeterministic()(F.col("key"), F.col("value")))

@@ -49,6 +49,8 @@ def cycling_counter_fold(purge_every: int = 10, skip_every: int = 3):
         for pdf in batches:
             actions, counts, keep = [], [], []
             for i, (scope, key, deletes) in enumerate(zip(pdf["scope"], pdf["key"], pdf["deletes"])):
+                if pd.isna(scope):
+                    scope = None  # rows without a scope share one store; NaN never equals itself
                 if scope != current:
                     current, store = scope, set()
                 if deletes:

@@ -134,11 +134,15 @@ def lateness_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_keys_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct original keys per category and one-minute window (HyperLogLog++)."""
+    """Distinct original keys per category and one-minute window.
+
+    Most groups hold a few keys, where one collision in a sketch is an error of
+    several percent, so keys are counted exactly, over the distinct ones.
+    """
     c = once_after(categorised(raw_records(spark, data_dir))).where(F.col("key").isNotNull())
     w = W.assign_windows(c, 60_000)
-    return w.groupBy("category", "window_start_ms").agg(
-        F.approx_count_distinct("key", 0.01).cast("double").alias("keys_est"))
+    return w.select("category", "window_start_ms", "key").distinct().groupBy("category", "window_start_ms").agg(
+        F.count(F.lit(1)).cast("double").alias("keys_est"))
 
 
 def category_ticket_flush(spark: SparkSession, data_dir: str, interval_ms: int = 5000) -> DataFrame:

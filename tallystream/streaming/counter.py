@@ -12,7 +12,7 @@ from __future__ import annotations
 import sys
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -30,30 +30,19 @@ from tallystream.streaming.jobs import stage_topic, topic_stream
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DRILL = "planned failure"
 OUT_DDL = "partition int, offset bigint, action string, n bigint, key string, value string"
 
 
 class CyclingCounterProcessor(StatefulProcessor):
     """One store per partition: put or delete, then purge, drop or tag by the store size."""
 
-    def __init__(self, purge_every: int = 10, skip_every: int = 3, drill_dir: str | None = None):
-        self.purge_every, self.skip_every, self.drill_dir = purge_every, skip_every, drill_dir
+    def __init__(self, purge_every: int = 10, skip_every: int = 3, fail_in: int | None = None):
+        self.purge_every, self.skip_every, self.fail_in = purge_every, skip_every, fail_in
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.store = handle.getValueState("store", "keys string")
 
-    def _drill(self, partition: int, offset: int) -> None:
-        # Fault drill: fail once at each drop point, leaving a marker so the replay passes.
-        if self.drill_dir is None:
-            return
-        import os
-
-        marker = os.path.join(self.drill_dir.replace("file:", ""), f"{partition}-{offset}")
-        if not os.path.exists(marker):
-            os.makedirs(os.path.dirname(marker), exist_ok=True)
-            open(marker, "w").close()
-            raise RuntimeError(f"fault drill at partition {partition} offset {offset}")
-
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         keys = set(json.loads(self.store.get()[0])) if self.store.exists() else set()
         batch = pd.concat(list(rows), ignore_index=True).sort_values("offset", kind="stable")
@@ -70,7 +59,8 @@ class CyclingCounterProcessor(StatefulProcessor):
                 keys = set()
                 out.append((part, off, "purge", n, k, v))
             elif n % self.skip_every == 0:
-                self._drill(int(part), int(off))
+                if part == self.fail_in:
+                    raise RuntimeError(f"{DRILL} at partition {part} offset {off}")
             else:
                 out.append((part, off, "tag", n, k, v))
         self.store.update((json.dumps(sorted(keys)),))
@@ -80,11 +70,11 @@ class CyclingCounterProcessor(StatefulProcessor):
         pass
 
 
-def counter_stream(spark: SparkSession, topic_dir: str, drill_dir: str | None = None) -> DataFrame:
+def counter_stream(spark: SparkSession, topic_dir: str, fail_in: int | None = None) -> DataFrame:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     s = topic_stream(spark, topic_dir).select("partition", "offset", "key", "value")
     return s.groupBy("partition").transformWithStateInPandas(
-        statefulProcessor=CyclingCounterProcessor(drill_dir=drill_dir),
+        statefulProcessor=CyclingCounterProcessor(fail_in=fail_in),
         outputStructType=OUT_DDL, outputMode="Append", timeMode="None")
 
 
@@ -101,19 +91,23 @@ def emissions(folded: DataFrame) -> DataFrame:
         F.when(tag, F.col("n").cast("string")).alias("counter"))
 
 
-def run_counter_with_restarts(spark: SparkSession, topic_dir: str, root: str, drill: bool = True,
-                              max_restarts: int = 1000) -> DataFrame:
-    drill_dir = f"{root}/_drill" if drill else None
-    for _ in range(max_restarts + 1):
-        try:
-            q = (counter_stream(spark, topic_dir, drill_dir).writeStream.format("parquet")
+def run_counter_with_restarts(spark: SparkSession, topic_dir: str, root: str, fail_in: Sequence[int] = (0, 1, 2)) -> DataFrame:
+    """Run the counter to the end of the topic, restarting it after each planned failure.
+
+    There is one run for each partition in ``fail_in``, which fails at the first
+    record that this partition drops, and a last run without a failure.  Any
+    other failure is raised.
+    """
+    for partition in (*fail_in, None):
+        query = (counter_stream(spark, topic_dir, partition).writeStream.format("parquet")
                  .option("path", f"{root}/out").option("checkpointLocation", f"{root}/_checkpoint")
                  .outputMode("append").trigger(availableNow=True).start())
-            q.awaitTermination()
-            return spark.read.parquet(f"{root}/out")
-        except StreamingQueryException:
-            continue
-    raise RuntimeError("counter stream kept failing after restarts")
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as failure:
+            if DRILL not in str(failure):
+                raise
+    return spark.read.parquet(f"{root}/out")
 
 
 def cycling_counter_restarts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,23 +70,24 @@ def punctuated_counts(stream: DataFrame, interval_ms: int = 5000) -> DataFrame:
         outputMode="Append", timeMode="ProcessingTime")
 
 
-def run_punctuator(spark: SparkSession, topic_dir: str, root: str, interval_ms: int = 5000,
-                   settle_s: float = 12.0, max_s: float = 180.0) -> DataFrame:
-    """Run until the topic is consumed and one more interval has fired, then stop."""
+def run_punctuator(spark: SparkSession, topic_dir: str, root: str, interval_ms: int = 5000) -> DataFrame:
+    """Run until all rows of the topic are read and their last timers have fired, however long that takes."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    wanted = spark.read.parquet(topic_dir).count()
     q = (punctuated_counts(topic_stream(spark, topic_dir, files_per_trigger=2), interval_ms)
          .writeStream.format("parquet").option("path", f"{root}/out")
          .option("checkpointLocation", f"{root}/_checkpoint").outputMode("append")
          .trigger(processingTime="1 second").start())
-    start, idle_since = time.time(), None
-    while time.time() - start < max_s:
-        time.sleep(1.0)
-        p = q.lastProgress
-        busy = p is not None and p.get("numInputRows", 0) > 0
-        idle_since = None if busy or p is None else (idle_since or time.time())
-        if idle_since and time.time() - idle_since >= settle_s:
-            break
-    q.stop()
+    read, done = {}, None
+    try:
+        while done is None or time.time() - done < 2 * interval_ms / 1000 + 2:
+            if q.awaitTermination(1):
+                raise RuntimeError("the stream ended before all rows were read")
+            read |= {p["batchId"]: max(p["numInputRows"], read.get(p["batchId"], 0)) for p in q.recentProgress}
+            if sum(read.values()) >= wanted:
+                done = done or time.time()
+    finally:
+        q.stop()
     return spark.read.parquet(f"{root}/out")
 
 
