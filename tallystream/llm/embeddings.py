@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.llm.components import components, local_labels
+from tallystream.llm.components import local_labels, smallest_ids
 from tallystream.llm.polytope import codes
 from tallystream.llm.textkernel import mix
 from tallystream.llm.tiles import by_tile, pairs, spread, whole_tiles
@@ -45,7 +45,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         F.xxhash64(F.col(group_col), F.size(vector)).alias("space"))
     live = rows.where("usable")
     classes = materialize(live.groupBy("k1", "k2").agg(
-        F.min("id").cast("long").alias("node"), F.count("*").alias("copies"), F.first("v").alias("v"), F.first("space").alias("space")))
+        F.min("id").cast("long").alias("id"), F.count("*").alias("copies"), F.first("v").alias("v"), F.first("space").alias("space"))
+        .withColumn("node", F.col("k1")))
 
     def bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,11 +101,10 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     found = materialize(tiles.select("bucket", "part_a", "part_b", "side", "node", "copies", "v", "buckets")
                         .mapInArrow(linked, "node long, links long, near long"))
-    joined = (classes.select("k1", "k2", "node", "copies")
+    joined = (smallest_ids(classes.select("k1", "k2", "node", "id", "copies"), found.select("node", "near"))
               .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-              .join(components(found.select("node", "near")), "node", "left")
               .select("k1", "k2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                      F.coalesce("component", "node").alias("component_id")))
+                      "component_id"))
     own = F.when(F.col("usable"), F.col("k1"))
     return (rows.select("id", own.alias("k1"), F.when(F.col("usable"), F.col("k2")).alias("k2")).join(joined, ["k1", "k2"], "left")
             .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
