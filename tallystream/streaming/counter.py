@@ -2,9 +2,9 @@
 
 ``transformWithStateInPandas`` keeps one store per log partition (the set of
 live keys, at most ``purge_every - 1`` of them) in the state store, so a
-restart resumes exactly where the last committed micro-batch left off.  A
-fault drill can fail the run at drop points; each failing record fails only
-once, and the run is restarted from its checkpoint until it completes.
+restart resumes exactly where the last committed micro-batch left off.  Runs
+can be told to fail once in given partitions, at a record that is dropped; the
+next run goes on from the checkpoint.
 """
 
 from __future__ import annotations
