@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import PandasUDFType, pandas_udf
 
+from tallystream.session import broadcast_if_small, materialize
+
 RECOVERABLE_ROOT = "java.lang.IllegalStateException"
 CAUSE_HEADER = "exception cause"
 
@@ -37,9 +39,7 @@ FROM chain GROUP BY class_name
 
 def class_closure(spark: SparkSession, error_classes: DataFrame, root: str = RECOVERABLE_ROOT) -> DataFrame:
     """Each class with its ancestors, depth and whether a failure with it is recoverable."""
-    view = f"_error_classes_{abs(hash(id(error_classes))) % 10**9}"
-    error_classes.select("class_name", "parent_name").createOrReplaceTempView(view)
-    closure = spark.sql(CLASS_CLOSURE_SQL.format(classes=view))
+    closure = spark.sql(CLASS_CLOSURE_SQL, classes=error_classes.select("class_name", "parent_name"))
     return closure.select(
         "class_name",
         F.size("ancestors").cast("int").alias("depth"),
@@ -72,13 +72,14 @@ def call_outcomes(records: DataFrame, replies: DataFrame, closure: DataFrame,
     ``error_class``, ``error_types`` (the class then its ancestors), ``error_message``
     and ``route``.  Records and replies are both clustered by log position, so
     the join needs no shuffle beyond the deduplication and reply choice.  The
-    class table is tiny and fixed; AQE broadcasts it at run time.
+    class table is broadcast after a check of its length: most records have no
+    error class, and a shuffle by class would send them all to one task.
     """
     r = latest_replies(replies).withColumn("has_reply", F.lit(True))
     joined = records.join(r, on=["topic", "partition", "offset"], how="left")
     cls = closure.select(F.col("class_name").alias("error_class"), F.col("ancestors").alias("_anc"),
                          F.col("recoverable").alias("_rec"))
-    out = joined.join(cls, on="error_class", how="left")
+    out = joined.join(broadcast_if_small(cls), on="error_class", how="left")
     has = F.coalesce(F.col("has_reply"), F.lit(False))
     ok = has & F.col("error_class").isNull()
     recoverable = has & F.col("error_class").isNotNull() & F.coalesce(F.col("_rec"), F.col("error_class") == root)
@@ -95,16 +96,21 @@ def call_outcomes(records: DataFrame, replies: DataFrame, closure: DataFrame,
     )
 
 
-def route_with(outcome: Column, recoverable: Column) -> Column:
-    """Route from any outcome expression: first matching branch wins."""
-    return F.when(outcome, "ok").when(recoverable, "recoverable").otherwise("fatal")
-
-
 def first_fatal(outcomes: DataFrame) -> DataFrame:
-    """The first fatal offset per partition (one small row per stopped partition)."""
+    """Where each stopped partition stops: ``partition``, ``fatal_offset``; one row per stopped partition."""
     return outcomes.where(F.col("route") == "fatal").groupBy("partition").agg(F.min("offset").alias("fatal_offset"))
 
 
+def with_stops(outcomes: DataFrame) -> DataFrame:
+    """Add ``fatal_offset``, the partition's first fatal offset, or null where nothing stops it.
+
+    The stops are found first, from narrow columns, and then broadcast after a
+    check of their number, so that whole records are not shuffled by partition.
+    """
+    stops = broadcast_if_small(materialize(first_fatal(outcomes)))
+    return outcomes.join(stops, on="partition", how="left")
+
+
 def stop_on_fatal(outcomes: DataFrame, mode: str = "truncate") -> DataFrame:
     """Keep each partition's records strictly before its first fatal one.
 
@@ -115,9 +121,8 @@ def stop_on_fatal(outcomes: DataFrame, mode: str = "truncate") -> DataFrame:
         msg = F.format_string("fatal outcome at partition %d offset %d: %s", F.col("partition"), F.col("offset"),
                               F.coalesce(F.col("error_class"), F.lit("no reply")))
         return outcomes.where(F.when(F.col("route") == "fatal", F.raise_error(msg)).otherwise(F.lit(True)))
-    stops = first_fatal(outcomes)
     return (
-        outcomes.join(stops, on="partition", how="left")
+        with_stops(outcomes)
         .where(F.col("fatal_offset").isNull() | (F.col("offset") < F.col("fatal_offset")))
         .drop("fatal_offset")
     )
@@ -175,15 +180,15 @@ def recover_into_store(outcomes: DataFrame, snapshot: DataFrame, records: DataFr
 
     from tallystream.operators.state import drain_on_start, latest_by_key
 
-    marked = drain_on_start(snapshot, records)
-    kept_leftovers = marked.where(~F.col("drained")).select("partition", "key", "value")
-    drained = marked.where(F.col("drained")).select("partition", "key", "value")
-    kept = stop_on_fatal(outcomes)
-    puts = kept.where(F.col("route") == "recoverable").select(
+    leftovers = drain_on_start(snapshot, records)
+    kept_leftovers = leftovers.where(~F.col("drained")).select("partition", "key", "value")
+    drained = leftovers.where(F.col("drained")).select("partition", "key", "value")
+    marked = with_stops(outcomes)
+    before = F.col("fatal_offset").isNull() | (F.col("offset") < F.col("fatal_offset"))
+    puts = marked.where(before & (F.col("route") == "recoverable")).select(
         "partition", "offset", pre(put_prefix, "key").alias("key"), pre(put_prefix, "value").alias("value"))
     store = latest_by_key(puts).unionByName(kept_leftovers)
-    stops = first_fatal(outcomes).join(outcomes, on="partition").where(F.col("offset") == F.col("fatal_offset"))
-    rolled_back = stops.select("partition", "offset", pre(rollback_prefix, "key").alias("key"),
+    rolled_back = marked.where(F.col("offset") == F.col("fatal_offset")).select("partition", "offset", pre(rollback_prefix, "key").alias("key"),
                                pre(rollback_prefix, "value").alias("value"))
     return store, drained, rolled_back
 

@@ -6,13 +6,31 @@ class hierarchy decides which failures are recoverable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import logging
+import sys
+from collections.abc import Callable, Sequence
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystream.operators import errors as E
-from tallystream.session import fresh_dir
-from tallystream.sources.log import one_per_position, read_table
-from tallystream.sources.sinks import write_records
+from tallystream.operators.records import with_payload
+from tallystream.session import broadcast_if_small, fresh_dir, materialize
+from tallystream.sources.log import dedupe_deliveries, epoch_ms, one_per_position, read_table, start_offsets
+from tallystream.sources.sinks import write_records, write_table
+
+# Workers get this module's functions by value and need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+log = logging.getLogger(__name__)
+
+SUCCESS_TOPIC, DEAD_LETTER_TOPIC = "success", "ingest-dlq"
+HOUR_MS = 3_600_000
+
+
+class FatalRecords(RuntimeError):
+    """A run met records whose failure is not recoverable; the message names the first of each partition."""
 
 
 def closure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +39,7 @@ def closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record (once per position) with its chosen reply, outcome and route."""
-    recs = one_per_position(read_table(spark, data_dir, "records"))
+    recs = dedupe_deliveries(read_table(spark, data_dir, "records"))
     return E.call_outcomes(recs, read_table(spark, data_dir, "replies"), closure(spark, data_dir))
 
 
@@ -46,16 +64,40 @@ def stop_on_fatal(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.stop_on_fatal(outcomes(spark, data_dir)).select("partition", "offset")
 
 
-def first_fatal_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record that stops each stopped partition (for the run report)."""
-    o = outcomes(spark, data_dir)
-    return E.first_fatal(o).join(o, "partition").where(F.col("offset") == F.col("fatal_offset")) \
-        .select("partition", "offset", "key", "error_class", "error_message")
+def first_fatal_records(routed: DataFrame) -> DataFrame:
+    """The record that stops each stopped partition, with its failure (for the run report)."""
+    failure = F.struct("key", "error_class", "error_message")
+    return routed.where(F.col("route") == "fatal").groupBy("partition").agg(
+        F.min("offset").alias("offset"), F.min_by(failure, "offset").alias("_f")).select("partition", "offset", "_f.*")
+
 
+def report_stops(routed: DataFrame, fail: bool = False) -> None:
+    """Log each partition's stopping record; with ``fail``, raise :class:`FatalRecords` naming them."""
+    lines = []
+    for r in first_fatal_records(routed).orderBy("partition").toLocalIterator():
+        lines.append(f"partition {r.partition} stopped at offset {r.offset}, key {r.key!r}: "
+                     f"{r.error_class or 'no reply'}: {r.error_message}")
+        log.warning(lines[-1])
+    if fail and lines:
+        raise FatalRecords("; ".join(lines))
 
-def error_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live routing job: ok and recoverable rows up to each partition's first fatal record."""
-    return E.routed_rows(E.stop_on_fatal(outcomes(spark, data_dir)))
+
+def error_routing(spark: SparkSession, data_dir: str, out_dir: str | None = None, fail: bool = False) -> DataFrame:
+    """The live routing job: write both outputs up to each partition's first fatal record and read them back.
+
+    One write commits successes and dead letters together, so a crash leaves
+    both or neither.  Stopping records are logged; ``fail`` makes the run fail
+    on them once the outputs are written.
+    """
+    routed = outcomes(spark, data_dir)
+    path = out_dir or fresh_dir(spark, "routed-topics")
+    write_records(routed_topic_rows(E.stop_on_fatal(routed)), path, partition_by="topic")
+    report_stops(routed, fail)
+    back = spark.read.parquet(path)
+    ok = F.col("topic") == SUCCESS_TOPIC
+    return back.select(
+        "partition", "offset", F.when(ok, "ok").otherwise("recoverable").alias("route"), "key", "value",
+        F.when(~ok, F.decode(F.element_at("headers", -1)["value"], "UTF-8")).alias("cause"))
 
 
 def success_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +132,7 @@ def failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition: records in, routed per route before the stop, the stop, and those never reached."""
-    o = outcomes(spark, data_dir)
-    stops = E.first_fatal(o)
-    j = o.join(stops, "partition", "left")
+    j = E.with_stops(outcomes(spark, data_dir))
     before = F.col("fatal_offset").isNull() | (F.col("offset") < F.col("fatal_offset"))
     return j.groupBy("partition").agg(
         F.count(F.lit(1)).alias("n_input"),
@@ -104,13 +144,12 @@ def routing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
              F.coalesce(F.col("_after"), F.lit(0)).cast("bigint").alias("n_unreached"))
 
 
-def routed_topic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routing job's two outputs as records of topics 'success' and 'ingest-dlq'."""
-    kept = E.stop_on_fatal(outcomes(spark, data_dir))
+def routed_topic_rows(kept: DataFrame) -> DataFrame:
+    """The routing job's two outputs, as records of the success and the dead-letter topic."""
     empty = F.array().cast("array<struct<key:string,value:binary>>")
     ok = F.col("route") == "ok"
     return kept.where(F.col("route") != "fatal").select(
-        F.when(ok, F.lit("success")).otherwise(F.lit("ingest-dlq")).alias("topic"),
+        F.when(ok, F.lit(SUCCESS_TOPIC)).otherwise(F.lit(DEAD_LETTER_TOPIC)).alias("topic"),
         "partition", "offset", "key",
         F.when(ok, F.col("result_value")).otherwise(F.col("value")).alias("value"),
         F.when(ok, F.coalesce(F.col("headers"), empty))
@@ -120,7 +159,7 @@ def routed_topic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_routed_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write both outputs to one folder partitioned by topic (a rerun replaces it) and read it back."""
     path = out_dir or fresh_dir(spark, "routed-topics")
-    write_records(routed_topic_rows(spark, data_dir), path, partition_by="topic", mode="overwrite")
+    write_records(routed_topic_rows(E.stop_on_fatal(outcomes(spark, data_dir))), path, partition_by="topic")
     back = spark.read.parquet(path)
     return back.select("topic", "partition", "offset", "key", "value", "headers")
 
@@ -140,3 +179,112 @@ def recover_into_store_reports(spark: SparkSession, data_dir: str) -> tuple[Data
     _, drained, rolled = E.recover_into_store(outcomes(spark, data_dir), snap, recs)
     return drained, rolled
 
+
+
+def routing_catch_up(spark: SparkSession, data_dir: str, group_id: str = "error-router", topic: str = "ingest",
+                     out_dir: str | None = None) -> DataFrame:
+    """Route what the consumer group has not read yet, then commit how far each partition got.
+
+    Writes ``routed`` (both outputs, by topic) and, once that is complete,
+    ``commits`` below ``out_dir``.  A partition without new records keeps its
+    place.  Returns one row per partition with the records routed in this run.
+    """
+    path = out_dir or fresh_dir(spark, "routing-catch-up")
+    records = read_table(spark, data_dir, "records")
+    starts = materialize(start_offsets(records, read_table(spark, data_dir, "offset_commits"), group_id, topic))
+    unread = broadcast_if_small(starts.select("partition", "start_offset"))
+
+    def new(table: str) -> DataFrame:
+        rows = read_table(spark, data_dir, table).join(unread, "partition")
+        return rows.where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
+
+    routed = E.call_outcomes(dedupe_deliveries(new("records")), new("replies"), closure(spark, data_dir))
+    write_records(routed_topic_rows(E.stop_on_fatal(routed)), f"{path}/routed", partition_by="topic")
+    report_stops(routed)
+
+    ok = F.col("topic") == SUCCESS_TOPIC
+    done = spark.read.parquet(f"{path}/routed").groupBy("partition").agg(
+        F.count_if(ok).alias("n_ok"), F.count_if(~ok).alias("n_recoverable"))
+    progress = starts.join(E.first_fatal(routed), "partition", "left").join(done, "partition", "left").select(
+        "partition", "start_offset", F.coalesce("fatal_offset", "log_end").alias("next_offset"),
+        F.col("fatal_offset").isNotNull().alias("stopped"),
+        F.coalesce("n_ok", F.lit(0)).cast("bigint").alias("n_ok"),
+        F.coalesce("n_recoverable", F.lit(0)).cast("bigint").alias("n_recoverable"))
+    write_table(progress.select("*", F.lit(group_id).alias("group_id"), F.lit(topic).alias("topic"),
+                                F.current_timestamp().alias("committed_at")), f"{path}/commits")
+    return spark.read.parquet(f"{path}/commits").select(progress.columns)
+
+
+class RejectedValue(ValueError):
+    """A value that a later run may accept."""
+
+
+class NotAnObject(RejectedValue):
+    """A value that is not one JSON object."""
+
+
+def accept_objects(key: str | None, value: str | None) -> tuple[str | None, str]:
+    """Return a record whose value is a JSON object unchanged; fail on any other."""
+    def no_constant(name: str):
+        raise ValueError(name)
+
+    if value is None:
+        raise TypeError("bad exc")
+    try:
+        found = json.loads(value, parse_constant=no_constant, parse_int=float)
+    except ValueError:
+        found = None
+    if not isinstance(found, dict):
+        raise NotAnObject("tr exc")
+    return key, value
+
+
+def caller_function_routing(spark: SparkSession, data_dir: str, call: Callable = accept_objects,
+                            recoverable: Sequence[type[Exception]] = (RejectedValue,)) -> DataFrame:
+    """Call ``call(key, value)`` once per record and route by its result or failure.
+
+    ``recoverable`` lists the exception types, subtypes included, that send a
+    record to the dead letters; any other failure is fatal.  The outcomes are
+    stored before they are returned, so that all outputs stem from one call.
+    """
+    records = one_per_position(read_table(spark, data_dir, "records").select("partition", "offset", "key", "value"))
+    soft = F.array(*[F.lit(f"{t.__module__}.{t.__qualname__}") for t in recoverable]).cast("array<string>")
+    route = F.when(F.col("outcome.ok"), "ok").when(F.arrays_overlap("outcome.error_types", soft), "recoverable").otherwise("fatal")
+    path = fresh_dir(spark, "called-records")
+    write_table(E.apply_function(records, call).select(
+        "partition", "offset", route.alias("route"), F.col("outcome.result.key").alias("result_key"),
+        F.col("outcome.result.value").alias("result_value"), F.col("outcome.error_message").alias("error_message")), path)
+    return spark.read.parquet(path)
+
+
+def external_call_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour and category: calls, failures, replays that changed the outcome, and first-answer times.
+
+    The percentiles are exact: answer times are first counted per millisecond,
+    so that a busy category costs one row per distinct time.
+    """
+    hour = (F.floor(epoch_ms("received_at") / HOUR_MS) * HOUR_MS).cast("bigint")
+    records = one_per_position(with_payload(read_table(spark, data_dir, "records")).select(
+        "partition", "offset", hour.alias("hour_start_ms"), "category", epoch_ms("received_at").alias("asked_ms")))
+    calls = read_table(spark, data_dir, "replies").select(
+        "call_id", "partition", "offset", "attempt", F.col("error_class").isNotNull().alias("failed"),
+        epoch_ms("replied_at").alias("answered_ms")).dropDuplicates(["call_id"])
+    called = calls.join(records, ["partition", "offset"])
+    group = ["hour_start_ms", "category"]
+
+    per_record = called.groupBy(*group, "partition", "offset").agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if("failed").alias("failures"))
+    totals = per_record.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n_records"), F.sum("calls").alias("n_calls"), F.sum("failures").alias("n_failed"),
+        F.count_if((F.col("failures") > 0) & (F.col("failures") < F.col("calls"))).alias("n_changed"))
+
+    times = called.where("attempt = 1").groupBy(*group, (F.col("answered_ms") - F.col("asked_ms")).alias("ms")).agg(
+        F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy(*group).orderBy("ms"))
+    share = times.select(*group, "ms", upto.alias("upto"), F.sum("n").over(Window.partitionBy(*group)).alias("all"))
+
+    def percentile(p: int):
+        return F.min(F.when(F.col("upto") * 100 >= F.col("all") * p, F.col("ms"))).alias(f"p{p}_ms")
+
+    answers = share.groupBy(F.col("hour_start_ms").alias("h"), F.col("category").alias("c")).agg(percentile(50), percentile(95))
+    return totals.join(answers, (F.col("hour_start_ms") == F.col("h")) & F.col("category").eqNullSafe(F.col("c")), "left").drop("h", "c")

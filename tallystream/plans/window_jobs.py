@@ -15,8 +15,9 @@ from tallystream.operators import windows as W
 from tallystream.operators.fold import resetting_deadline_fold, sorted_fold
 from tallystream.operators.records import categorised, with_payload
 from tallystream.plans.payload_jobs import once_after, raw_records, records_once
-from tallystream.session import materialize
-from tallystream.sources.log import one_per_position, read_table
+from tallystream.session import fresh_dir, materialize
+from tallystream.sources.log import read_table
+from tallystream.sources.sinks import write_table
 
 WINDOW_MS = 4000
 GRACE_MS = 0
@@ -83,6 +84,22 @@ def suppressed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.until_time_limit(m, W.final_stream_time(c), LIMIT_MS)
 
 
+def window_count_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Windows that lost late records, with the count that was published and the full one.
+
+    The full counts are merged into the table of published counts, which is
+    written with both; the corrections are its rows where they differ.  A late
+    record proves that its window had closed, so what the window had accepted
+    by then was published.
+    """
+    c, m = _marked(spark, data_dir)
+    counts = m.groupBy("category", "window_start_ms", "window_end_ms").agg(
+        F.count_if("accepted").alias("published_n"), F.count(F.lit(1)).alias("full_n"))
+    path = out_dir or fresh_dir(spark, "corrected-window-counts")
+    write_table(counts.where(F.col("window_end_ms") + GRACE_MS <= W.final_stream_time(c)), path)
+    return spark.read.parquet(path).where("full_n > published_n").drop("window_end_ms")
+
+
 def window_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log lines of the final window counts: 'category: start - end: n'."""
     f = final_window_counts(spark, data_dir)

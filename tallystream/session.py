@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job here relies on.  ANSI mode stays on; time arithmetic is
 # done in epoch milliseconds so the session time zone never changes a result.
@@ -64,15 +64,6 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The file-system path behind a ``file:`` URI or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("//", "/", 1) if path.startswith("file://") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 def materialize(df):
     """Write a DataFrame to the shared checkpoint folder and continue from it.
 
@@ -83,3 +74,12 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(df, max_rows: int = 20_000):
+    """Ask for a broadcast of a table counted to hold at most ``max_rows`` short rows.
+
+    A longer table comes back as it is: the planner then joins by shuffle and
+    splits keys that hold too many rows.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

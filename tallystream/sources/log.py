@@ -84,9 +84,9 @@ def ntz_epoch_ms(ts: Column | str) -> Column:
     return F.floor(micros / F.lit(1000)).cast("bigint")
 
 
-def resume_from_offsets(records: DataFrame, commits: DataFrame, group_id: str,
-                        topic: str = "ingest", reset: str = "latest") -> DataFrame:
-    """Records a consumer group reads when it starts: at or after its committed offsets.
+def start_offsets(records: DataFrame, commits: DataFrame, group_id: str,
+                  topic: str = "ingest", reset: str = "latest") -> DataFrame:
+    """Where a consumer group starts to read: ``partition, start_offset, log_end``, one row per partition.
 
     A partition's commit is its latest (by ``committed_at``, ties to the larger
     offset).  When the commit lies inside the partition's log range
@@ -101,14 +101,16 @@ def resume_from_offsets(records: DataFrame, commits: DataFrame, group_id: str,
     )
     bounds = records.groupBy("partition").agg(
         F.min("offset").alias("log_start"), (F.max("offset") + 1).alias("log_end"))
-    start = (
-        bounds.join(latest, "partition", "left")
-        .select(
-            "partition",
-            F.when(F.col("next_offset").between(F.col("log_start"), F.col("log_end")), F.col("next_offset"))
-            .otherwise(F.col("log_end") if reset == "latest" else F.col("log_start"))
-            .alias("start_offset"),
-        )
-    )
+    return bounds.join(latest, "partition", "left").select(
+        "partition",
+        F.when(F.col("next_offset").between(F.col("log_start"), F.col("log_end")), F.col("next_offset"))
+        .otherwise(F.col("log_end") if reset == "latest" else F.col("log_start")).alias("start_offset"),
+        "log_end")
+
+
+def resume_from_offsets(records: DataFrame, commits: DataFrame, group_id: str,
+                        topic: str = "ingest", reset: str = "latest") -> DataFrame:
+    """Records a consumer group reads when it starts: at or after its :func:`start_offsets`."""
+    start = start_offsets(records, commits, group_id, topic, reset).drop("log_end")
     # One row per partition: small, and AQE broadcasts it when it is.
     return records.join(start, "partition").where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
