@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MOST_NODES = 3_000_000
+_MOST_NODES = 2_000_000  # some 400 MB with the words
 
 
 class PieceTrie(dict):
@@ -30,31 +31,34 @@ class PieceTrie(dict):
             lengths.setdefault(piece[-1], set()).add(len(piece))
         self.lengths = {letter: sorted(n, reverse=True) for letter, n in lengths.items()}
         self.unknown = min(scores.values(), default=0.0) - 10
-        self.root: dict = {}
-        self.nodes = 0
+        self._plant()
+
+    def _plant(self) -> None:
+        """Start an empty trie: nodes are numbers, and an edge is a node with the letter that follows."""
+        self.edges: dict[int, int] = {}
+        self.score, self.tokens = array("d", [0.0]), array("q", [0])
 
     def __missing__(self, word: str) -> int:
-        if self.nodes > _MOST_NODES:
+        if len(self.score) > _MOST_NODES:
             self.clear()
-            self.root, self.nodes = {}, 0
-        text, node = self.start + word, self.root
-        best, count = [0.0], [0]
+            self._plant()
+        text, path = self.start + word, [0]
         for end, letter in enumerate(text, 1):
-            held = node.get(letter)
-            if held is None:
+            edge = path[-1] << 21 | ord(letter)
+            node = self.edges.get(edge)
+            if node is None:
                 # A letter outside the vocabulary is written as its bytes.
                 size = len(letter.encode("utf-8", "surrogatepass"))
-                score, tokens = best[end - 1] + self.unknown * size, count[end - 1] + size
+                score, tokens = self.score[path[-1]] + self.unknown * size, self.tokens[path[-1]] + size
                 for n in self.lengths.get(letter, ()):
-                    if n <= end and (own := self.scores.get(text[end - n: end])) is not None and best[end - n] + own > score:
-                        score, tokens = best[end - n] + own, count[end - n] + 1
-                held = node[letter] = ({}, score, tokens)
-                self.nodes += 1
-            node, score, tokens = held
-            best.append(score)
-            count.append(tokens)
-        self[word] = count[-1]
-        return count[-1]
+                    if n <= end and (own := self.scores.get(text[end - n: end])) is not None and self.score[path[end - n]] + own > score:
+                        score, tokens = self.score[path[end - n]] + own, self.tokens[path[end - n]] + 1
+                node = self.edges[edge] = len(self.score)
+                self.score.append(score)
+                self.tokens.append(tokens)
+            path.append(node)
+        self[word] = self.tokens[path[-1]]
+        return self[word]
 
 
 def zipf_scores(pieces: list[str]) -> dict[str, float]:
@@ -75,7 +79,7 @@ def count_tokens(documents: DataFrame, scores: dict[str, float], id_col: str = "
     """``n_words`` (between white space) and ``n_tokens`` of each whole text, both 0 for a null or empty one.
 
     Each task builds a trie of the words it meets and starts anew when that has
-    three million nodes, so memory stays bounded and no rows are shuffled.
+    two million nodes, so memory stays bounded and no rows are shuffled.
     Returns the id and both counts for every input row; other columns are ignored.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
