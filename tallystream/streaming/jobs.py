@@ -79,7 +79,7 @@ class ExactWindowUpdates:
 
     def marked(self, batch_df: DataFrame, batch_id: int) -> tuple[DataFrame, object]:
         prev = self.clock_before(batch_id)
-        c = categorised(batch_df).dropDuplicates(["partition", "offset"])
+        c = categorised(self.log.first_deliveries(batch_df, batch_id)).dropDuplicates(["partition", "offset"])
         m = W.assign_windows(c, self.size)
         m = running_in_arrival_order(m, "t_ms", "max", [], inclusive="stream_time_ms",
                                      exclusive="stream_time_before_ms")
@@ -277,7 +277,7 @@ class RoutingBatches:
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         if self.log.is_committed(batch_id):
             return
-        recs = batch_df.dropDuplicates(["partition", "offset"])
+        recs = self.log.first_deliveries(batch_df, batch_id).dropDuplicates(["partition", "offset"])
         o = E.call_outcomes(recs, self.replies, self.closure)
         stops_before = self.log.read("stops", "partition int, fatal_offset bigint", before=batch_id)
         o = o.join(stops_before.select("partition").distinct(), "partition", "left_anti")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystream.session import broadcast_if_small
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -52,6 +54,18 @@ class BatchLog:
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
 
+    def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch without records that an earlier batch delivered.
+
+        Offsets of a partition only rise, so a record at or below the last one
+        read before is a repeated delivery.  Also stores how far this batch gets.
+        """
+        before = self.read("ends", "partition int, last_offset bigint", before=batch_id)
+        before = broadcast_if_small(before.groupBy("partition").agg(F.max("last_offset").alias("last_offset")))
+        self.write("ends", batch_id, batch.groupBy("partition").agg(F.max("offset").alias("last_offset")))
+        return batch.join(before, "partition", "left").where(
+            F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))).select(batch.columns)
+
     def commit(self, batch_id: int) -> None:
         write_marker(self.spark, f"{self.root}/_commits/{batch_id}")
 

@@ -7,7 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tallystream.operators.errors import class_closure
 from tallystream.plans import routing_jobs, window_jobs
+from tallystream.sources.log import read_table
 from tallystream.streaming import jobs as S
 
 
@@ -30,3 +32,27 @@ def test_window_updates_equal_batch(spark, small):
 def test_resumable_routing_survives_crash_between_writes(spark, small):
     cols = ["partition", "offset", "route", "key", "value", "cause"]
     assert rows(S.resumable_routing(spark, small), cols) == rows(routing_jobs.error_routing(spark, small), cols)
+
+
+@pytest.fixture(scope="module")
+def repeated_topic(spark, small, tmp_path_factory):
+    """The topic in two slices, and then all of it delivered once more."""
+    topic = str(tmp_path_factory.mktemp("repeated") / "topic")
+    for files in (2, 1):
+        S.stage_topic(read_table(spark, small, "records"), topic, files)
+    return topic
+
+
+def test_windows_count_records_delivered_in_two_batches_once(spark, small, repeated_topic, tmp_path):
+    batch = window_jobs.drop_late(spark, small).groupBy("category", "window_start_ms").agg(F.count("*").alias("n"))
+    stream = S.run_window_updates(spark, repeated_topic, str(tmp_path)).final_table()
+    cols = ["category", "window_start_ms", "n"]
+    assert rows(stream, cols) == rows(batch, cols)
+
+
+def test_routing_outputs_records_delivered_in_two_batches_once(spark, small, repeated_topic, tmp_path):
+    closure = class_closure(spark, read_table(spark, small, "error_classes"))
+    stream = S.run_resumable_routing(spark, repeated_topic, str(tmp_path), read_table(spark, small, "replies"), closure).committed_rows()
+    cols = ["partition", "offset", "route", "key", "value", "cause"]
+    found = [tuple(r[c] for c in cols) for r in stream.collect()]
+    assert len(found) == len(set(found)) and set(found) == rows(routing_jobs.error_routing(spark, small), cols)
