@@ -24,15 +24,15 @@ def pieces(texts: kernel.Texts, width: int) -> tuple[np.ndarray, ...]:
 
     A string's anchor is the least hash of its ``_GRAM``-byte parts, so equal
     strings have equal anchors wherever they stand.  Returns per run: the
-    anchor, the text's number, the first start, the number of starts, and a hash
-    of all bytes that the run's strings cover.
+    anchor, the text's number, the first start, the number of starts, a hash of
+    all bytes that the run's strings cover, and where in them the anchor stands.
     """
     grams = kernel.window_hashes(texts.data, _GRAM)
     reach = width - _GRAM + 1
     count = len(grams) - reach + 1
     none = np.zeros(0, np.int64)
     if count <= 0:
-        return grams[:0], none, none, none, grams[:0]
+        return grams[:0], none, none, none, grams[:0], none
     bits = np.uint64(max(28, len(grams).bit_length()))  # alike for all texts under 256 MB
     least = (grams >> bits << bits) | np.arange(len(grams), dtype=np.uint64)
     step = 1
@@ -48,7 +48,35 @@ def pieces(texts: kernel.Texts, width: int) -> tuple[np.ndarray, ...]:
     run = np.diff(np.r_[first, len(text)])
     low = start[first]
     covered = kernel.span_hashes(kernel.prefix_hashes(texts.data, False), low, low + run + width - 1)
-    return grams[anchor[first]], text[first], low - texts.bounds[:-1][text[first]], run, covered
+    return grams[anchor[first]], text[first], low - texts.bounds[:-1][text[first]], run, covered, anchor[first] - low
+
+
+def _common(a: bytes, b: bytes) -> int:
+    """How many first bytes two strings share."""
+    size = min(len(a), len(b))
+    differ = int.from_bytes(a[:size]) ^ int.from_bytes(b[:size])
+    return size - (differ.bit_length() + 7) // 8
+
+
+def _reach(sides: list[bytes]) -> list[int]:
+    """How far each string agrees with the one among the others that is most like it."""
+    order = sorted(range(len(sides)), key=sides.__getitem__)
+    found = [0] * len(sides)
+    for a, b in zip(order, order[1:]):
+        both = _common(sides[a], sides[b])
+        found[a], found[b] = max(found[a], both), both
+    return found
+
+
+def shared_parts(parts: list[bytes], anchors: list[int]) -> list[tuple[int, int]]:
+    """The bounds in each part beyond which no other part agrees with it.
+
+    Equal strings have their anchor at the same place.  So they end where the bytes
+    before or behind the anchor differ from those of all other parts.
+    """
+    before = _reach([part[:at][::-1] for part, at in zip(parts, anchors)])
+    behind = _reach([part[at:] for part, at in zip(parts, anchors)])
+    return [(at - low, at + high) for at, low, high in zip(anchors, before, behind)]
 
 
 def repeated_starts(parts: list[bytes], place: list[tuple], width: int) -> Iterator[tuple[int, int, int]]:
@@ -90,9 +118,10 @@ def remove_repeats(documents: DataFrame, width: int = 100, id_col: str = "doc_id
 
     1. Texts fall into pieces that equal strings cut alike.  Pieces that are equal
        as a whole need no look at their text: all but the first are repeated.
-    2. Different pieces with one anchor may share strings.  A suffix array of such
-       a group brings equal strings together.  The strings of very large groups
-       are grouped by hash over the cluster instead.
+    2. Different pieces with one anchor may share strings.  They are cut down to what
+       any other piece of the group shares with them.  A suffix array of the
+       different texts that remain brings equal strings together.  The strings of
+       very large groups are grouped by hash over the cluster instead.
     """
     key = [F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("doc"), F.xxhash64(text_col).alias("tie")]
     rows = documents.select(*key, F.col(text_col).alias("text"))
@@ -101,46 +130,58 @@ def remove_repeats(documents: DataFrame, width: int = 100, id_col: str = "doc_id
         for batch in batches:
             doc, tie = batch["doc"].to_numpy(), batch["tie"].to_numpy()
             for texts in kernel.slices(batch["text"]):
-                anchor, text, low, run, covered = pieces(texts, width)
+                anchor, text, low, run, covered, middle = pieces(texts, width)
                 row = text + texts.first
                 yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(covered.view(np.int64)), pa.array(doc[row]), pa.array(tie[row]),
-                                                  pa.array(low, pa.int64()), pa.array(run, pa.int32())], ["anchor", "covered", "doc", "tie", "low", "run"])
+                                                  pa.array(low, pa.int64()), pa.array(run, pa.int32()), pa.array(middle, pa.int32())],
+                                                 ["anchor", "covered", "doc", "tie", "low", "run", "middle"])
 
-    found = rows.mapInArrow(cut, "anchor long, covered long, doc long, tie long, low long, run int")
+    found = rows.mapInArrow(cut, "anchor long, covered long, doc long, tie long, low long, run int, middle int")
     alike = Window.partitionBy("anchor")
     ordered = alike.orderBy("covered", "doc", "tie", "low")
     found = materialize(
         found.withColumn("copy", F.coalesce(F.lag("covered").over(ordered) == F.col("covered"), F.lit(False)))
         .withColumn("mixed", F.min("covered").over(alike) != F.max("covered").over(alike)).where("copy or mixed")
-        .select(F.when(~F.col("copy"), F.col("anchor")).alias("anchor"), "doc", "tie", "low", "run"))
+        .select(F.when(~F.col("copy"), F.col("anchor")).alias("anchor"), "doc", "tie", "low", "run", "middle"))
     copies = found.where("anchor is null").select("doc", "tie", "low", "run")
     open_ = found.where("anchor is not null")
     size = open_.groupBy("anchor").agg(F.count("*").alias("size"))
     wanted = (open_.join(size, "anchor").groupBy("doc", "tie")
-              .agg(F.collect_list(F.struct("anchor", "low", "run", (F.col("size") > GROUP).alias("large"))).alias("parts")))
+              .agg(F.collect_list(F.struct("anchor", "low", "run", "middle", (F.col("size") > GROUP).alias("large"))).alias("parts")))
     texts = rows.join(wanted, ["doc", "tie"]).dropDuplicates(["doc", "tie"])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 data, parts = batch["text"][row].as_py().encode(), batch["parts"][row].values
-                anchor, low, run, large = (parts.field(c).to_numpy(zero_copy_only=False) for c in ("anchor", "low", "run", "large"))
+                anchor, low, run, middle, large = (parts.field(c).to_numpy(zero_copy_only=False) for c in ("anchor", "low", "run", "middle", "large"))
                 own = [data[a: a + n + width - 1] for a, n in zip(low.tolist(), run.tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(np.full(len(low), batch["doc"][row].as_py())), pa.array(np.full(len(low), batch["tie"][row].as_py())),
-                                                  pa.array(low), pa.array(large), pa.array(own, pa.binary())], ["anchor", "doc", "tie", "low", "large", "bytes"])
+                                                  pa.array(low), pa.array(middle), pa.array(large), pa.array(own, pa.binary())], ["anchor", "doc", "tie", "low", "middle", "large", "bytes"])
 
-    parts = materialize(texts.mapInArrow(fetch, "anchor long, doc long, tie long, low long, large boolean, bytes binary"))
+    parts = materialize(texts.mapInArrow(fetch, "anchor long, doc long, tie long, low long, middle int, large boolean, bytes binary"))
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def solved(held: list[tuple]) -> list[tuple]:
-            ranks = {key: rank for rank, key in enumerate(sorted({(doc, tie) for _, doc, tie, _, _ in held}))}
-            found = repeated_starts([x[4] for x in held], [(ranks[x[1], x[2]], x[3]) for x in held], width)
-            return [(held[part][1], held[part][2], held[part][3] + start, count) for part, start, count in found]
+            first: dict[bytes, tuple] = {}
+            repeated = []
+            shared = shared_parts([x[5] for x in held], [x[4] for x in held])
+            for place, own in sorted(((doc, tie, low + a), part[a:b]) for (_, doc, tie, low, _, part), (a, b) in zip(held, shared) if b - a >= width):
+                if own in first:
+                    repeated.append((*place, len(own) - width + 1))
+                else:
+                    first[own] = place
+            if len(first) > 1:
+                places = list(first.values())
+                ranks = {key: rank for rank, key in enumerate(sorted({place[:2] for place in places}))}
+                found = repeated_starts(list(first), [(ranks[place[:2]], place[2]) for place in places], width)
+                repeated += [(*places[part][:2], places[part][2] + start, count) for part, start, count in found]
+            return repeated
 
         held: list[tuple] = []
         for batch in batches:
             out: list[tuple] = []
-            for row in zip(*(batch[c].to_pylist() for c in ("anchor", "doc", "tie", "low", "bytes"))):
+            for row in zip(*(batch[c].to_pylist() for c in ("anchor", "doc", "tie", "low", "middle", "bytes"))):
                 if held and held[0][0] != row[0]:
                     out += solved(held)
                     held = []
@@ -161,7 +202,7 @@ def remove_repeats(documents: DataFrame, width: int = 100, id_col: str = "doc_id
                 yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), batch["anchor"].take(pa.array(row)), batch["doc"].take(pa.array(row)),
                                                   batch["tie"].take(pa.array(row)), pa.array(batch["low"].to_numpy()[row] + step)], ["string", "anchor", "doc", "tie", "low"])
 
-    small = (parts.where("not large").select("anchor", "doc", "tie", "low", "bytes").repartition("anchor").sortWithinPartitions("anchor")
+    small = (parts.where("not large").select("anchor", "doc", "tie", "low", "middle", "bytes").repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(grouped, "doc long, tie long, low long, run int"))
     each = parts.where("large").mapInArrow(strings, "string long, anchor long, doc long, tie long, low long")
     first = each.groupBy("string", "anchor").agg(F.min(F.struct("doc", "tie", "low")).alias("first"), F.count("*").alias("n")).where("n > 1")
