@@ -154,6 +154,13 @@ def test_suffix_array():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_shared_parts():
+    parts = [b"xxabcANCHORdefyy", b"zabcANCHORdezz", b"ANCHOR", b"qcANCHORde"]
+    anchors = [part.index(b"ANCHOR") for part in parts]
+    assert [part[a:b] for part, (a, b) in zip(parts, repeats.shared_parts(parts, anchors))] == [b"abcANCHORde", b"abcANCHORde", b"ANCHOR", b"cANCHORde"]
+    assert repeats.shared_parts([b"ab"], [1]) == [(1, 1)]
+
+
 def test_repeated_paragraphs(spark, nothing):
     rng = random.Random(6)
     passage = rng.choices(WORDS, k=55)
