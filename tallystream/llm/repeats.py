@@ -114,7 +114,7 @@ def remove_repeats(documents: DataFrame, width: int = 100, id_col: str = "doc_id
     a row per input row: the id, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
     removed runs), ``kept_sha256`` and ``kept`` (the remaining bytes).  Null ids
     come last; rows of one id follow in the order of their texts' hashes, and
-    equal rows count as one.  Other columns are ignored.
+    equal rows count as one: each keeps what a single one would.  Other columns are ignored.
 
     1. Texts fall into pieces that equal strings cut alike.  Pieces that are equal
        as a whole need no look at their text: all but the first are repeated.
@@ -138,10 +138,12 @@ def remove_repeats(documents: DataFrame, width: int = 100, id_col: str = "doc_id
 
     found = rows.mapInArrow(cut, "anchor long, covered long, doc long, tie long, low long, run int, middle int")
     alike = Window.partitionBy("anchor")
-    ordered = alike.orderBy("covered", "doc", "tie", "low")
+    equal = Window.partitionBy("anchor", "covered").orderBy("doc", "tie", "low")
+    place = F.struct("doc", "tie", "low")
+    # Equal rows give the same piece at the same place: no copy of itself, and needed once.
     found = materialize(
-        found.withColumn("copy", F.coalesce(F.lag("covered").over(ordered) == F.col("covered"), F.lit(False)))
-        .withColumn("mixed", F.min("covered").over(alike) != F.max("covered").over(alike)).where("copy or mixed")
+        found.withColumn("copy", place != F.first(place).over(equal)).withColumn("again", F.row_number().over(equal) > 1)
+        .withColumn("mixed", F.min("covered").over(alike) != F.max("covered").over(alike)).where("copy or (mixed and not again)")
         .select(F.when(~F.col("copy"), F.col("anchor")).alias("anchor"), "doc", "tie", "low", "run", "middle"))
     copies = found.where("anchor is null").select("doc", "tie", "low", "run")
     open_ = found.where("anchor is not null")

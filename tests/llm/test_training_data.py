@@ -147,6 +147,16 @@ def test_remove_repeats(spark, docs, rows, nothing, monkeypatch, group):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("group", [1500, 1])
+def test_equal_rows_keep_their_text(spark, monkeypatch, group):
+    monkeypatch.setattr(repeats, "GROUP", group)
+    rng = random.Random(12)
+    shared, one, two, three = (" ".join(rng.choices(WORDS, k=60)) for _ in range(4))
+    table = [(1, one + shared), (1, one + shared), (2, shared + two), (2, shared + two), (None, three), (None, three)]
+    found = repeats.remove_repeats(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 9, bytes(r.kept).decode()) for r in found) == sorted(2 * [(1, one + shared), (2, two), (9, three)])
+
+
 def test_suffix_array():
     rng = random.Random(3)
     for _ in range(500):
