@@ -181,6 +181,16 @@ def test_repeated_paragraphs(spark, nothing):
     assert repeated_paragraphs(nothing).count() == 0
 
 
+def test_nearly_equal_paragraphs_are_found(spark):
+    rng = random.Random(9)
+    table = []
+    for k in range(1500):
+        words = [f"{k}x{rng.randrange(10**6)}" for _ in range(24)]
+        table += [(k, " ".join(words)), (2000 + k, " ".join([*words[:22], "changed", words[23]]))]  # 18 of 22 shingles are shared
+    found = repeated_paragraphs(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert len({r.doc_id for r in found if r.kept_doc_id == r.doc_id - 2000}) >= 0.985 * 1500
+
+
 def test_wavelet_matrix():
     tokens = np.random.default_rng(0).integers(0, 50, 3000)
     matrix = WaveletMatrix.from_bytes(WaveletMatrix.build(tokens, 6).to_bytes())
