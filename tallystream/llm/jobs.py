@@ -83,5 +83,5 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paragraphs that an earlier document has too."""
+    """Paragraphs that stand at an earlier place too."""
     return paragraphs.repeated_paragraphs(_table(spark, data_dir, "documents"))

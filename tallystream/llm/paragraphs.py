@@ -25,7 +25,15 @@ def bands_for(percent: int, recall: float) -> int:
     return 1 if percent >= 100 else math.ceil(math.log(1 - recall) / math.log(1 - (percent / 100) ** _ROWS))
 
 
-def stretches(texts: kernel.Texts, size: int, reach: int) -> tuple[np.ndarray, kernel.Words]:
+def lines(texts: kernel.Texts, found: kernel.Words) -> tuple[np.ndarray, kernel.Words]:
+    """All lines that hold a word: each one's text, and its words."""
+    line = np.cumsum(texts.data == ord("\n"))[found.start]
+    text = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
+    first = np.flatnonzero(np.r_[True, (line[1:] != line[:-1]) | (text[1:] != text[:-1])][: len(line)])
+    return text[first], found._replace(first=np.r_[first, len(line)])
+
+
+def stretches(found: kernel.Words, size: int, reach: int) -> tuple[np.ndarray, kernel.Words]:
     """Paragraphs of ``size`` words that start where copies of a passage start theirs too.
 
     A start is the word with the least shingle hash among some ``reach`` successive
@@ -33,7 +41,6 @@ def stretches(texts: kernel.Texts, size: int, reach: int) -> tuple[np.ndarray, k
     in the middle of a line, gives both a common paragraph.  Texts with fewer
     words give none.  Returns each paragraph's text, and its words.
     """
-    found = kernel.words(texts)
     count = np.diff(found.first)
     usable = np.maximum(count - size + 1, 0)
     text = np.repeat(np.arange(len(count)), usable)
@@ -65,53 +72,116 @@ def stretches(texts: kernel.Texts, size: int, reach: int) -> tuple[np.ndarray, k
     return text[chosen], kernel.Words(found.start[place], found.end[place], found.hash[place], np.arange(len(first) + 1) * size)
 
 
+def _places(batch: pa.RecordBatch) -> Iterator[tuple[slice, kernel.Texts, kernel.Words, np.ndarray, np.ndarray, np.ndarray]]:
+    """By slice of the texts: which ``parts`` lie in it, its words, each part's text, first word and the word behind it."""
+    bounds, parts = batch["parts"].offsets.to_numpy(), batch["parts"].values
+    start, end = parts.field("start").to_numpy(), parts.field("end").to_numpy()
+    for texts in kernel.slices(batch["text"]):
+        own = bounds[texts.first: texts.first + len(texts.bounds)]
+        text, here = np.repeat(np.arange(len(own) - 1), np.diff(own)), slice(int(own[0]), int(own[-1]))
+        found = kernel.words(texts)
+        yield (here, texts, found, text, np.searchsorted(found.start, texts.bounds[text] + start[here]),
+               np.searchsorted(found.end, texts.bounds[text] + end[here], "right"))
+
+
+def _around(found: kernel.Words, text: np.ndarray, low: np.ndarray, high: np.ndarray, far: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the ``far`` words before and of those behind each part, the nearest first, and which of them exist."""
+    step = np.arange(far)
+    at = np.stack((low[:, None] - 1 - step, high[:, None] + step), 1)
+    inside = (at >= found.first[text][:, None, None]) & (at < found.first[text + 1][:, None, None])
+    return found.hash[np.where(inside, at, 0)].astype(np.uint32) * inside, inside
+
+
 def repeated_paragraphs(documents: DataFrame, percent: int = 80, size: int = 24, reach: int = 26, recall: float = 0.99,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Paragraphs to remove because an earlier document has them, or nearly so.
-
-    Two paragraphs are linked if the Jaccard similarity of their five-word
-    shingles is at least ``percent`` %; linked ones form a cluster, which keeps
-    its paragraph in the document of the smallest id.  Returns a row for each
-    paragraph in any other document: the id, ``start`` and ``end`` (bytes in the
-    UTF-8 text), and ``kept_doc_id``.  Every passage of ``size + reach`` words, 50 by
-    default, that repeats has such rows; texts without repeats have none.
-    Paragraphs may overlap.  Null or short texts and rows without an id give no
-    rows.  Other columns are ignored.
+    """Paragraphs to remove because they stand at an earlier place too, or nearly so.
+
+    Paragraphs are all lines, of any length, and for passages inside lines also
+    stretches of ``size`` words.  Two are linked if the Jaccard similarity of their
+    five-word shingles is at least ``percent`` %; linked ones form a cluster, which
+    keeps its first paragraph in the document of the smallest id.  Each other one is
+    extended by the words around it that agree with those around the kept one.
+    Returns a row for each such span: the id, ``start`` and ``end`` (bytes in the
+    UTF-8 text), and ``kept_doc_id``, which is the same id for a repeat within a
+    document.  Every line that repeats has such a row, and so has every passage of
+    ``size + reach`` words, 50 by default; texts without repeats have none.  Spans may
+    overlap.  Null texts and rows without an id give no rows.  Rows of one id
+    with different texts are not compared.  Other columns are ignored.
     """
-    rows = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("tie"), F.col(text_col).alias("text"))
+    rows = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.hash(text_col).alias("tie"), F.col(text_col).alias("text"))
     bands = bands_for(percent, recall)
+    smallest = -(-percent // max(1, 100 - percent))  # smaller sets of shingles are linked only if equal, so one band finds them
+    far = size + reach  # a longer agreement holds a stretch of its own
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, tie = batch["doc"].to_numpy(), batch["tie"].to_numpy()
             for texts in kernel.slices(batch["text"]):
-                text, words = stretches(texts, size, reach)
-                if not len(text):
-                    continue
-                value, bounds = kernel.shingles(words, _WORDS)
-                node = set_keys(value, bounds)[0]
-                least = [np.minimum.reduceat(kernel.mix(value ^ np.uint64(k * 0x9E3779B9 + 1)), bounds[:-1]) for k in range(bands * _ROWS)]
-                least = np.stack([kernel.mix(kernel.mix(a + np.uint64(band)) + b) for band, (a, b) in enumerate(zip(least[::2], least[1::2]))], 1)
-                low, high = words.start[::size] - texts.bounds[text], words.end[size - 1::size] - texts.bounds[text]
-                row = np.repeat(np.arange(len(text)), bands)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (least.ravel().view(np.int64), node[row], doc[text + texts.first][row], tie[text + texts.first][row],
-                                           low[row].astype(np.int32), high[row].astype(np.int32))], ["bucket", "node", "doc", "tie", "start", "end"])
+                found = kernel.words(texts)
+                for text, words in (lines(texts, found), stretches(found, size, reach)):
+                    if not len(text):
+                        continue
+                    value, bounds = kernel.shingles(words, _WORDS)
+                    node = set_keys(value, bounds)[0]
+                    least = [np.minimum.reduceat(kernel.mix(value ^ np.uint64(k * 0x9E3779B9 + 1)), bounds[:-1]) for k in range(bands * _ROWS)]
+                    least = np.stack([kernel.mix(kernel.mix(a + np.uint64(band)) + b) for band, (a, b) in enumerate(zip(least[::2], least[1::2]))], 1)
+                    low, high = words.start[words.first[:-1]] - texts.bounds[text], words.end[words.first[1:] - 1] - texts.bounds[text]
+                    row, band = np.nonzero((np.diff(bounds) >= smallest)[:, None] | (np.arange(bands) == 0))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x) for x in (least[row, band].view(np.int64), node[row], doc[text + texts.first][row], tie[text + texts.first][row],
+                                               low[row].astype(np.int32), high[row].astype(np.int32), band == 0)], ["bucket", "node", "doc", "tie", "start", "end", "first"])
 
     alike = Window.partitionBy("bucket")
-    met = (rows.mapInArrow(sketched, "bucket long, node long, doc long, tie long, start int, end int")
-           .withColumn("many", F.min("doc").over(alike) != F.max("doc").over(alike)).where("many").drop("many"))
-    met = materialize(met)
+    apart = (F.min("doc").over(alike) != F.max("doc").over(alike)) | (F.max("start").over(alike) >= F.min("end").over(alike))
+    # Equal paragraphs meet in all bands, so the first band tells enough unless others are there too.
+    met = materialize(rows.mapInArrow(sketched, "bucket long, node long, doc long, tie int, start int, end int, first boolean")
+                      .withColumn("many", apart).withColumn("mixed", F.min("node").over(alike) != F.max("node").over(alike))
+                      .where("many and (mixed or first)").drop("many", "first"))
     classes = materialize(met.groupBy("node").agg(F.min(F.struct("doc", "tie", "start", "end")).alias("place")))
-    groups = components(met.groupBy("bucket").agg(F.min("node").alias("low")).join(met.select("bucket", "node").distinct(), "bucket").select("node", "low"))
+    mixed = met.where("mixed").select("bucket", "node").distinct()
+    groups = components(mixed.groupBy("bucket").agg(F.min("node").alias("low")).join(mixed, "bucket").select("node", "low"))
     groups = materialize(groups.union(groups.select(F.col("component").alias("node"), "component").distinct())
                          .select("node", F.col("component").alias("bucket")))
-    wanted = (spread(groups).join(classes, "node").groupBy("place.doc", "place.tie")
-              .agg(F.collect_list(F.struct("bucket", "part_a", "part_b", "side", "node", "place.start", "place.end")).alias("parts")))
-    texts = (rows.join(wanted, ["doc", "tie"]).dropDuplicates(["doc", "tie"])
-             .select(F.encode("text", "utf-8").alias("bytes"), F.explode("parts").alias("part"))
-             .select("part.*", F.expr("decode(substring(bytes, part.start + 1, part.end - part.start), 'utf-8')").alias("text")).drop("start", "end"))
-    links = materialize(verified_links(by_tile(texts), _WORDS, percent))
-    named = smallest_ids(classes.select("node", F.col("place.doc").alias("id")), links).select("node", F.col("component_id").alias("kept_doc_id"))
-    return (met.select("node", "doc", "start", "end").distinct().join(named, "node").where("doc != kept_doc_id")
-            .select(F.col("doc").alias(id_col), "start", "end", "kept_doc_id").distinct())
+
+    def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            node = batch["parts"].values.field("node")
+            for here, texts, found, text, low, high in _places(batch):
+                own = [texts.data[a:b].tobytes() for a, b in zip(found.start[low].tolist(), found.end[high - 1].tolist())]
+                before, after = ([x.tobytes() for x in side] for side in _around(found, text, low, high, far)[0].swapaxes(0, 1))
+                yield pa.RecordBatch.from_arrays([node[here], *(pa.array(x, pa.binary()) for x in (own, before, after))], ["node", "text", "before", "after"])
+
+    wanted = classes.groupBy("place.doc", "place.tie").agg(F.collect_list(F.struct("node", "place.start", "place.end")).alias("parts"))
+    texts = materialize(rows.join(wanted, ["doc", "tie"]).dropDuplicates(["doc", "tie"]).select("text", "parts")
+                        .mapInArrow(fetched, "node long, text binary, before binary, after binary"))
+    links = materialize(verified_links(by_tile(spread(groups).join(texts.select("node", "text"), "node")), _WORDS, percent))
+    named = (smallest_ids(classes.select("node", F.struct("place.*", "node").alias("id")), links)
+             .select("node", F.col("component_id").alias("kept")))
+    later = (met.select("node", "doc", "tie", "start", "end").distinct().join(named, "node")
+             .where("doc != kept.doc or (tie = kept.tie and start >= kept.end)")
+             .select("doc", "tie", "start", "end", F.col("kept.doc").alias("kept_doc_id"), F.col("kept.tie").alias("kept_tie"),
+                     (F.col("start") - F.col("kept.start")).alias("shift"), F.col("kept.node").alias("node")))
+    # Paragraphs that follow each other in both places form one span, so just its two ends are extended.
+    copied = ["doc", "tie", "kept_doc_id", "kept_tie", "shift"]
+    onward = Window.partitionBy(*copied).orderBy("start", "end", "node")
+    reached = F.max("end").over(onward.rowsBetween(Window.unboundedPreceding, -1))
+    spans = (later.withColumn("fresh", F.coalesce(F.col("start") > reached + 1, F.lit(True)).cast("int"))
+             .withColumn("span", F.sum("fresh").over(onward.rowsBetween(Window.unboundedPreceding, 0))).groupBy(*copied, "span")
+             .agg(F.min(F.struct("start", "node")).alias("head"), F.max(F.struct("end", "node")).alias("tail"))
+             .select("doc", "tie", "kept_doc_id", "head.start", "tail.end", F.col("head.node").alias("head"), F.col("tail.node").alias("tail")))
+    later = (spans.join(texts.select(F.col("node").alias("head"), "before"), "head").join(texts.select(F.col("node").alias("tail"), "after"), "tail")
+             .groupBy("doc", "tie").agg(F.collect_list(F.struct("start", "end", "kept_doc_id", "before", "after")).alias("parts")))
+
+    def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, *around = (batch["parts"].values.field(c) for c in ("kept_doc_id", "before", "after"))
+            for here, texts, found, text, low, high in _places(batch):
+                own, inside = _around(found, text, low, high, far)
+                other = np.stack([np.frombuffer(b"".join(side[here].to_pylist()), np.uint32).reshape(-1, far) for side in around], 1)
+                more = np.logical_and.accumulate((own == other) & inside, 2).sum(2)
+                start, end = found.start[low - more[:, 0]] - texts.bounds[text], found.end[high - 1 + more[:, 1]] - texts.bounds[text]
+                yield pa.RecordBatch.from_arrays([batch["doc"].take(pa.array(text + texts.first)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), kept[here]],
+                                                 ["doc", "start", "end", "kept_doc_id"])
+
+    return (rows.join(later, ["doc", "tie"]).select("doc", "text", "parts").mapInArrow(extended, "doc long, start int, end int, kept_doc_id long")
+            .distinct().withColumnRenamed("doc", id_col))

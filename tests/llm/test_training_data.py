@@ -181,6 +181,19 @@ def test_repeated_paragraphs(spark, nothing):
     assert repeated_paragraphs(nothing).count() == 0
 
 
+def test_repeated_lines_and_whole_spans(spark):
+    rng = random.Random(7)
+    fresh = iter(range(10**6))
+    other = lambda n: " ".join(f"o{next(fresh)}" for _ in range(n))
+    short, long, inner = "one two", " ".join(rng.choices(WORDS, k=30)), " ".join(rng.choices(WORDS, k=60))
+    table = {0: f"{other(9)}\n{short}\n{long}\n{other(40)} {inner} {other(40)}", 1: f"{short.upper()}\n{other(30)}\n{other(5)} {inner} {other(33)}",
+             2: f"é {other(8)}\n\n{long}\n{other(12)}", 3: f"{other(30)}\nagain and again\n{other(30)}\nagain and again", 4: other(200)}
+    want = {(1, short.upper(), 0), (1, inner, 0), (2, long, 0), (3, "again and again", 3)}
+    found = repeated_paragraphs(spark.createDataFrame(list(table.items()), "doc_id long, text string")).collect()
+    assert {(r.doc_id, table[r.doc_id].encode()[r.start:r.end].decode(), r.kept_doc_id) for r in found} == want
+    assert max(r.start for r in found if r.doc_id == 3) > 200
+
+
 def test_nearly_equal_paragraphs_are_found(spark):
     rng = random.Random(9)
     table = []
