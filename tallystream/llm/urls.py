@@ -10,6 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystream.session import broadcast_if_small, materialize
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FEATURES = ["length", "host_length", "depth", "labels", "digits", "entropy", "parameters", "hyphens", "suffix_share", "suffix_size"]
 
@@ -57,7 +59,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str =
     The URLs that a rule decides are the labelled ones.  At most ``sample`` of
     them, those of least hash, train the trees on length, depth, digit share,
     entropy, parameter count and what share of its suffix (the host's last two
-    labels) is blocked.  The trees judge the URLs without a rule.  Where the
+    labels) is blocked, counted over all labelled URLs.  The trees judge the URLs without a rule.  Where the
     labels have one value only, that is every verdict; without labels it is
     ``allow``.  Null URLs are judged as empty ones.  Returns a row per input row:
     the id, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score``.
@@ -75,11 +77,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str =
             only = "block" if kinds == [1.0] else "allow"
             return rows.select(id_col, "host", "path", "rule", F.coalesce("ruled", F.lit(only)).alias("verdict"),
                                F.lit(1.0 if only == "block" else 0.0).alias("block_score"))
-        # No more suffixes than sampled URLs, so this table is safe to broadcast.
-        suffixes = chosen.groupBy("suffix").agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_share"),
-                                                F.log1p(F.count("*")).alias("suffix_size")).toPandas()
-        spark = pages.sparkSession
-        known = F.broadcast(spark.createDataFrame(suffixes, "suffix string, suffix_share double, suffix_size double"))
+        blocked = F.sum((F.col("ruled") == "block").cast("double"))
+        known = broadcast_if_small(materialize(rows.where("ruled is not null").groupBy("suffix").agg(
+            ((blocked + 1) / (F.count("*") + 2)).alias("suffix_share"), F.log1p(F.count("*")).alias("suffix_size"))))
 
         def featured(df: DataFrame) -> DataFrame:
             out = df.join(known, "suffix", "left").withColumns(_lexical(F.col("url"), F.col("host"), F.col("path")))

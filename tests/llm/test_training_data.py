@@ -254,6 +254,14 @@ def test_url_verdicts(spark):
     assert [found[k][3] for k in (0, 1, 5)] == ["block", "allow", "block"] and {v[3] for v in found.values()} <= {"allow", "block"}
 
 
+def test_url_suffixes_are_counted_beyond_the_sample(spark):
+    rules = [("allow", "org/ok/"), ("block", "org/no/")]
+    table = [(-1, f"http://s{site}.org/{('ok', 'no')[site % 2]}/{page}") for site in range(100, 400) for page in range(10)]
+    table += [(site, f"http://s{site}.org/on/1") for site in range(100, 400)]
+    found = judge_urls(spark.createDataFrame(table, "page_id long, url string"), rules, sample=300).where("page_id > 0").collect()
+    assert sum((r.verdict == "block") == (r.page_id % 2 == 1) for r in found) >= 0.97 * 300
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(8)
     table = []
