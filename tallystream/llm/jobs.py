@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm import decontaminate, embeddings, hyperminhash, mixing, paragraphs, repeats, tokenfiles, toxicity, unigram, urls
+from tallystream.llm import decontaminate, embeddings, hyperminhash, mixing, paragraphs, quality, repeats, tokenfiles, toxicity, unigram, urls
 from tallystream.session import fresh_dir
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -45,6 +45,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("score") >= toxicity.threshold(classifier, F.col("lang"))).alias("toxic_for_language"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document's text is, judged by labelled texts like it."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(~held_out()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    scored = quality.score_texts(documents, quality.fit(documents.join(labels, "doc_id"), documents))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document was copied from benchmark items."""
     return decontaminate.contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
