@@ -48,8 +48,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each document's text is, judged by labelled texts like it."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, data_dir, "labels").where(~held_out()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    scored = quality.score_texts(documents, quality.fit(documents.join(labels, "doc_id"), documents))
+    scored = quality.score_texts(documents, quality.fit(documents, _table(spark, data_dir, "labels").where(~held_out())))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

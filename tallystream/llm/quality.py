@@ -135,22 +135,22 @@ def _odds(share: np.ndarray | float) -> np.ndarray:
     return np.log(share / (1 - share))
 
 
-def fit(labelled: DataFrame, documents: DataFrame, text_col: str = "text", label_col: str = "quality", sample: int = 3000,
+def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", sample: int = 3000,
         longest: int = 20_000, dims: int = 48, near: int = 15, cut: float = 0.7) -> Neighbours | None:
     """Place at most ``sample`` different labelled texts, half of each label if there are so many, in a latent-semantic space.
 
     How rare a term is comes from all ``documents``.  Texts of over ``longest``
     characters, null texts and other labels than 0 and 1 aren't learnt from; a text
-    under both labels counts once, under the lower.  Only the sample's hashed terms reach the
+    under both labels counts once, under the lower.  Texts are picked by their hashes, so
+    only those of the sample move, and only its hashed terms reach the
     Spark driver.  Scores are shifted so that ``cut`` parts the labels best among the
     sample itself, each text judged by the others.  Gives None without texts of both labels.
     """
-    rows = (labelled.where(F.col(label_col).isin(0, 1) & (F.length(text_col) <= longest))
-            .select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"), F.xxhash64(text_col).alias("order")))
-    once = rows.groupBy("order").agg(F.min("label").alias("label"))
+    texts = documents.where(F.length(text_col) <= longest).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("order"))
+    given = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    once = texts.select("id", "order").join(given, "id").groupBy("order").agg(F.min("label").alias("label"))
     picked = [once.where(F.col("label") == v).orderBy("order").limit(sample // 2) for v in (0, 1)]
-    chosen = F.broadcast(picked[0].union(picked[1]).withColumnRenamed("label", "low"))
-    texts = rows.join(chosen, "order").groupBy("order").agg(F.min("low").alias("label"), F.min("text").alias("text"))
+    texts = texts.join(F.broadcast(picked[0].union(picked[1])), "order").groupBy("order").agg(F.min("label").alias("label"), F.min("text").alias("text"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -26,9 +26,9 @@ def test_quality_on_held_out_texts(spark):
         bad = k % 6 == 0
         table.append((k, " ".join(rng.choice(spoil)(text) if bad else text), int(not bad), "x"))
     every = spark.createDataFrame(table, "doc_id long, text string, quality int, row string")
-    learnt = every.where("doc_id % 4 != 2")
-    odd = spark.createDataFrame([(None, None, None), (1, "", 1), (2, "long " * 9000, 0)], "doc_id long, text string, quality int")
-    model = quality.fit(learnt.unionByName(odd, allowMissingColumns=True), every)
+    learnt = every.where("doc_id % 4 != 2").select("doc_id", "quality")
+    odd = spark.createDataFrame([(None, None, None), (1001, "", 1), (1002, "long " * 9000, 0)], "doc_id long, text string, quality int")
+    model = quality.fit(every.unionByName(odd, allowMissingColumns=True), learnt.union(odd.select("doc_id", "quality")).union(learnt.limit(9)))
     found = quality.score_texts(every.where("doc_id % 4 = 2"), model).collect()
     assert found[0].row == "x" and len(found) == 200
     assert sum((r.score >= 0.7) == (r.quality == 1) for r in found) >= 0.97 * len(found)
