@@ -8,7 +8,7 @@ generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON white space is space, tab, line feed and carriage return.
@@ -19,15 +19,22 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def parse(value: Column | str) -> Column:
-    """The value as VARIANT, or NULL when it is NULL or not valid JSON text.
+def with_parsed(df: DataFrame, value: str = "value", name: str = "_parsed") -> DataFrame:
+    """Add the value as VARIANT, or NULL when it is NULL or not valid JSON text.
 
     The parser stops after one value, whatever follows.  Wrapped in an array
-    before a marker, a value with more text behind it no longer passes.
+    before a marker, a value with more text behind it no longer passes.  A field
+    name may repeat in an object; the last one counts, which is a setting of
+    the session.  Each parsed value leaves a one-element array: later
+    columns and filters then read the result, where the optimizer would
+    otherwise write the parser into each of them.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _c(value), F.lit(',"end-of-value"]')))
-    alone = (F.try_variant_get(wrapped, "$[1]", "string") == "end-of-value") & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    kept = [F.col(f"`{c}`") for c in df.columns if c != name]
+    text = F.concat(F.lit("["), F.col(value), F.lit(',"end-of-value"]'))
+    wrapped = df.select(*kept, F.explode(F.array(F.try_parse_json(text))).alias("_wrapped"))
+    alone = (F.try_variant_get("_wrapped", "$[1]", "string") == "end-of-value") & F.try_variant_get("_wrapped", "$[2]", "variant").isNull()
+    return wrapped.select(*kept, F.explode(F.array(F.when(alone, F.try_variant_get("_wrapped", "$[0]", "variant")))).alias(name))
 
 
 def value_kind(value: Column | str, parsed: Column | str) -> Column:
@@ -98,7 +105,7 @@ def compact(parsed: Column | str) -> Column:
 
 def field_names(value: Column | str) -> Column:
     """Top-level field names of a JSON object, sorted by code point."""
-    return F.sort_array(F.json_object_keys(_c(value)))
+    return F.sort_array(F.array_distinct(F.json_object_keys(_c(value))))
 
 
 def array_field(parsed: Column | str, name: str) -> Column:

@@ -121,11 +121,13 @@ def stop_on_fatal(outcomes: DataFrame, mode: str = "truncate") -> DataFrame:
         msg = F.format_string("fatal outcome at partition %d offset %d: %s", F.col("partition"), F.col("offset"),
                               F.coalesce(F.col("error_class"), F.lit("no reply")))
         return outcomes.where(F.when(F.col("route") == "fatal", F.raise_error(msg)).otherwise(F.lit(True)))
-    return (
-        with_stops(outcomes)
-        .where(F.col("fatal_offset").isNull() | (F.col("offset") < F.col("fatal_offset")))
-        .drop("fatal_offset")
-    )
+    return before_stops(outcomes, materialize(first_fatal(outcomes)))
+
+
+def before_stops(outcomes: DataFrame, stops: DataFrame) -> DataFrame:
+    """The records before their partition's ``fatal_offset``, given a stored table of the stops."""
+    marked = outcomes.join(broadcast_if_small(stops), on="partition", how="left")
+    return marked.where(F.col("fatal_offset").isNull() | (F.col("offset") < F.col("fatal_offset"))).drop("fatal_offset")
 
 
 def with_cause_header(headers: Column, message: Column, name: str = CAUSE_HEADER) -> Column:

@@ -17,7 +17,7 @@ def with_payload(records: DataFrame) -> DataFrame:
     'missing' when absent, NULL for non-objects) and ``category`` (the field
     when it is a JSON string, exact text).
     """
-    parsed = records.withColumn("_parsed", P.parse("value"))
+    parsed = P.with_parsed(records)
     kind = P.value_kind("value", "_parsed")
     return (
         parsed.withColumn("kind", kind)

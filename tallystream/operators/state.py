@@ -101,7 +101,7 @@ def cycling_counter(records: DataFrame, purge_every: int = 10, skip_every: int =
         schema = "scope int, " + ", ".join(f"{c} {dict(r.dtypes)[c]}" for c in extra) + \
             ", offset bigint, key string, value string, action string, n bigint"
     folded = sorted_fold(r, ["scope"], list(order), cycling_counter_fold(purge_every, skip_every), schema)
-    parsed = folded.withColumn("_parsed", P.parse("value"))
+    parsed = P.with_parsed(folded)
     is_obj = F.col("value").rlike(r"^[ \t\n\r]*\{") & F.col("_parsed").isNotNull()
     tag = F.col("action") == "tag"
     return parsed.select(

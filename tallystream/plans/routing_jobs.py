@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tallystream.operators import errors as E
 from tallystream.operators.records import with_payload
-from tallystream.session import broadcast_if_small, fresh_dir, materialize
+from tallystream.session import broadcast_if_small, exists, fresh_dir, materialize
+from tallystream.sources import stored
 from tallystream.sources.log import dedupe_deliveries, epoch_ms, one_per_position, read_table, start_offsets
 from tallystream.sources.sinks import write_records, write_table
 
@@ -71,10 +72,10 @@ def first_fatal_records(routed: DataFrame) -> DataFrame:
         F.min("offset").alias("offset"), F.min_by(failure, "offset").alias("_f")).select("partition", "offset", "_f.*")
 
 
-def report_stops(routed: DataFrame, fail: bool = False) -> None:
-    """Log each partition's stopping record; with ``fail``, raise :class:`FatalRecords` naming them."""
+def report_stops(stops: DataFrame, fail: bool = False) -> None:
+    """Log each partition's stopping record, as :func:`first_fatal_records` gives them; with ``fail``, raise :class:`FatalRecords` naming them."""
     lines = []
-    for r in first_fatal_records(routed).orderBy("partition").toLocalIterator():
+    for r in stops.orderBy("partition").toLocalIterator():
         lines.append(f"partition {r.partition} stopped at offset {r.offset}, key {r.key!r}: "
                      f"{r.error_class or 'no reply'}: {r.error_message}")
         log.warning(lines[-1])
@@ -91,8 +92,9 @@ def error_routing(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     routed = outcomes(spark, data_dir)
     path = out_dir or fresh_dir(spark, "routed-topics")
-    write_records(routed_topic_rows(E.stop_on_fatal(routed)), path, partition_by="topic")
-    report_stops(routed, fail)
+    stops = materialize(first_fatal_records(routed))
+    write_records(routed_topic_rows(E.before_stops(routed, stops.select("partition", F.col("offset").alias("fatal_offset")))), path, partition_by="topic")
+    report_stops(stops, fail)
     back = spark.read.parquet(path)
     ok = F.col("topic") == SUCCESS_TOPIC
     return back.select(
@@ -164,21 +166,49 @@ def write_routed_topics(spark: SparkSession, data_dir: str, out_dir: str | None
     return back.select("topic", "partition", "offset", "key", "value", "headers")
 
 
-def recover_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store job's final error store per partition after drain, puts and the fatal stop."""
-    snap = read_table(spark, data_dir, "store_snapshot").where(F.col("store") == "error-store")
-    recs = read_table(spark, data_dir, "records")
-    store, _, _ = E.recover_into_store(outcomes(spark, data_dir), snap, recs)
-    return store.select("partition", "key", "value")
+def recover_into_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The store job's final error store per partition after drain, puts and the fatal stop.
 
+    The store is kept below ``store_dir`` in ``entries``, of which only the buckets of
+    partitions with records are rewritten; ``drained`` and ``rolled_back`` report the rest.
+    """
+    root = store_dir or fresh_dir(spark, "error-store")
+    leftovers = read_table(spark, data_dir, "store_snapshot").where(F.col("store") == "error-store").select("partition", "key", "value")
+    if not exists(spark, f"{root}/entries"):
+        stored.create_store(leftovers, f"{root}/entries")
+    held = materialize(stored.read_store(spark, f"{root}/entries"))
+    records = read_table(spark, data_dir, "records")
+    store, drained, rolled_back = E.recover_into_store(materialize(outcomes(spark, data_dir)), held, records)
+    write_table(drained, f"{root}/drained")
+    write_table(rolled_back, f"{root}/rolled_back")
+    fresh = materialize(store.join(broadcast_if_small(records.select("partition").distinct()), "partition", "left_semi")
+                        .withColumn("bucket", stored.bucket_of("key")))
+    touched = fresh.select(*stored.PLACE).union(drained.select("partition", stored.bucket_of("key"))).distinct()
+    stored.replace_buckets(spark, f"{root}/entries", touched.withColumn("upto", F.lit(None).cast("bigint")), lambda old: fresh)
+    return stored.read_store(spark, f"{root}/entries")
+
+
+def unrecovered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose latest record failed in the external application, since when and how often in a row.
+
+    The last success of each key is found first, as a partial aggregate; what came
+    after it is then counted, so that a hot key's records are never sorted in one task.
+    """
+    calls = materialize(outcomes(spark, data_dir).where("key IS NOT NULL").select("partition", "key", "offset", "ok", "error_class", epoch_ms("received_at").alias("r_ms")))
+    last = calls.groupBy("partition", "key").agg(F.max(F.when(F.col("ok"), F.col("offset"))).alias("last_ok"), F.max("offset").alias("last_offset"))
+    failing = last.where("last_ok IS NULL OR last_ok < last_offset").select("partition", "key", "last_ok")
+    return calls.join(failing, ["partition", "key"]).where("last_ok IS NULL OR offset > last_ok").groupBy("partition", "key").agg(
+        F.count("*").alias("n_failed"), F.min_by("r_ms", "offset").alias("since_ms"), F.max("offset").alias("last_offset"),
+        F.max_by("error_class", "offset").alias("error_class"))
 
-def recover_into_store_reports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Side outputs of the store job: drained leftovers and rolled-back entries."""
-    snap = read_table(spark, data_dir, "store_snapshot").where(F.col("store") == "error-store")
-    recs = read_table(spark, data_dir, "records")
-    _, drained, rolled = E.recover_into_store(outcomes(spark, data_dir), snap, recs)
-    return drained, rolled
 
+def superseded_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls that succeeded, though a later call for the same record was used: the ones to undo."""
+    place = ["topic", "partition", "offset"]
+    calls = read_table(spark, data_dir, "replies").dropDuplicates(["call_id"])
+    used = E.latest_replies(calls).select(*place, F.col("call_id").alias("used_call_id"), F.col("error_class").isNotNull().alias("used_failed"))
+    return calls.where("error_class IS NULL").join(used, place).where("call_id != used_call_id").select(
+        "call_id", *place, "attempt", "result_key", "result_value", "used_call_id", "used_failed")
 
 
 def routing_catch_up(spark: SparkSession, data_dir: str, group_id: str = "error-router", topic: str = "ingest",
@@ -200,7 +230,7 @@ def routing_catch_up(spark: SparkSession, data_dir: str, group_id: str = "error-
 
     routed = E.call_outcomes(dedupe_deliveries(new("records")), new("replies"), closure(spark, data_dir))
     write_records(routed_topic_rows(E.stop_on_fatal(routed)), f"{path}/routed", partition_by="topic")
-    report_stops(routed)
+    report_stops(first_fatal_records(routed))
 
     ok = F.col("topic") == SUCCESS_TOPIC
     done = spark.read.parquet(f"{path}/routed").groupBy("partition").agg(
@@ -288,3 +318,25 @@ def external_call_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     answers = share.groupBy(F.col("hour_start_ms").alias("h"), F.col("category").alias("c")).agg(percentile(50), percentile(95))
     return totals.join(answers, (F.col("hour_start_ms") == F.col("h")) & F.col("category").eqNullSafe(F.col("c")), "left").drop("h", "c")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for tests.
+UNRECOVERED_KEYS_SQL = """
+WITH once AS (SELECT DISTINCT ON (partition, "offset") * FROM records WHERE key IS NOT NULL),
+reply AS (SELECT topic, partition, "offset", arg_max(error_class IS NOT NULL, (attempt, call_id)) AS failed,
+                 arg_max({'c': error_class}, (attempt, call_id)).c AS error_class FROM replies GROUP BY ALL),
+calls AS (SELECT o.partition, o.key, o."offset", epoch_ms(received_at) AS r_ms, coalesce(failed, true) AS failed, error_class
+          FROM once o LEFT JOIN reply r ON o.topic = r.topic AND o.partition = r.partition AND o."offset" = r."offset"),
+since AS (SELECT *, max(CASE WHEN NOT failed THEN "offset" END) OVER (PARTITION BY partition, key) AS last_ok FROM calls)
+SELECT partition, key, count(*) AS n_failed, arg_min(r_ms, "offset") AS since_ms, max("offset") AS last_offset,
+       arg_max({'c': error_class}, "offset").c AS error_class
+FROM since WHERE last_ok IS NULL OR "offset" > last_ok GROUP BY partition, key
+"""
+
+SUPERSEDED_CALLS_SQL = """
+WITH calls AS (SELECT DISTINCT ON (call_id) * FROM replies),
+ranked AS (SELECT *, first_value(call_id) OVER later AS used_call_id, first_value(error_class IS NOT NULL) OVER later AS used_failed
+           FROM calls WINDOW later AS (PARTITION BY topic, partition, "offset" ORDER BY attempt DESC, call_id DESC))
+SELECT call_id, topic, partition, "offset", attempt, result_key, result_value, used_call_id, used_failed
+FROM ranked WHERE error_class IS NULL AND call_id <> used_call_id
+"""

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.operators import state as S
-from tallystream.plans.payload_jobs import records_once
-from tallystream.session import fresh_dir
+from tallystream.operators.records import categorised
+from tallystream.plans.payload_jobs import once_after, raw_records, records_once
+from tallystream.session import exists, fresh_dir
+from tallystream.sources import stored
 from tallystream.sources.log import epoch_ms, read_table
+from tallystream.sources.sinks import write_lines, write_table
 
 
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,17 +24,71 @@ def running_store_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.running_store_size(records_once(spark, data_dir))
 
 
-def transform_store_restore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counter job's store after a restart: leftover entries upserted with later records."""
-    base = read_table(spark, data_dir, "store_snapshot").where(F.col("store") == "transform-store")
-    return S.apply_to_base(base, records_once(spark, data_dir)).select("partition", "key", "value")
+def _leftovers(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    return read_table(spark, data_dir, "store_snapshot").where(F.col("store") == store).select("partition", "key", "value")
 
 
-def drain_on_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every leftover store entry, marked drained iff its partition receives a record."""
-    snap = read_table(spark, data_dir, "store_snapshot")
-    recs = read_table(spark, data_dir, "records")
-    return S.drain_on_start(snap, recs).select("store", "partition", "key", "value", "drained")
+def transform_store_restore(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The counter job's store after a restart: leftover entries upserted with later records.
+
+    The leftovers are stored as a table first; the records then update it.  With
+    the ``store_dir`` of an earlier run, that run's table is carried on.
+    """
+    path = store_dir or fresh_dir(spark, "transform-store")
+    if not exists(spark, path):
+        stored.create_store(_leftovers(spark, data_dir, "transform-store"), path)
+    records = records_once(spark, data_dir).where("key IS NOT NULL").select("partition", "offset", "key", "value")
+    stored.apply_records(spark, path, records, lambda old, news: S.apply_to_base(old, news, stored.PLACE))
+    return stored.read_store(spark, path)
+
+
+def drain_on_start(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Every leftover store entry, marked drained iff its partition receives a record.
+
+    Drained entries are deleted from the stored table of their store, below ``store_dir``,
+    and written as log lines beside it.
+    """
+    root = store_dir or fresh_dir(spark, "drained-stores")
+    snapshot = read_table(spark, data_dir, "store_snapshot")
+    marked = S.drain_on_start(snapshot, read_table(spark, data_dir, "records")).select("store", "partition", "key", "value", "drained")
+    for store in [r.store for r in snapshot.select("store").distinct().toLocalIterator()]:
+        path = f"{root}/{store}"
+        if not exists(spark, path):
+            stored.create_store(_leftovers(spark, data_dir, store), path)
+        gone = marked.where((F.col("store") == store) & F.col("drained"))
+        held = stored.read_store(spark, path).join(gone, ["partition", "key"], "left_semi")
+        touched = held.select("partition", stored.bucket_of("key").alias("bucket"), F.lit(None).cast("bigint").alias("upto")).distinct()
+        stored.replace_buckets(spark, path, touched, lambda old, gone=gone: old.join(gone.select("partition", "key"), ["partition", "key"], "left_anti"))
+    lines = marked.where("drained").select(F.format_string("drained %s of partition %d: %s=%s", "store", "partition", "key", "value").alias("line"))
+    write_lines(lines, f"{root}/log")
+    return marked
+
+
+def ticket_store_totals(spark: SparkSession, data_dir: str, store_dir: str | None = None, until: int | None = None) -> DataFrame:
+    """Add each category's new records to the totals that earlier runs left in the ticket store.
+
+    Returns ``n_new`` and ``total`` per partition and category.  Stored values that
+    aren't counts are written beside the store as refused, and count as 0.  A rerun
+    with the same ``store_dir`` adds only records it hasn't counted; ``until`` leaves
+    later offsets for the next run.
+    """
+    root = store_dir or fresh_dir(spark, "ticket-store")
+    path = f"{root}/totals"
+    if not exists(spark, path):
+        left = _leftovers(spark, data_dir, "ticket-store").withColumn("counts", F.col("value").rlike(r"\A[0-9]{1,18}\z"))
+        write_table(left.where("NOT counts").drop("counts"), f"{root}/refused")
+        stored.create_store(left.withColumn("value", F.when(F.col("counts"), F.col("value")).otherwise("0")), path)
+    records = once_after(categorised(raw_records(spark, data_dir))).select("partition", "offset", F.col("category").alias("key"))
+    news = stored.apply_records(spark, path, records if until is None else records.where(F.col("offset") < until), _added)
+    counted = news.groupBy("partition", "key").agg(F.count("*").alias("n_new"))
+    return stored.read_store(spark, path).join(counted, ["partition", "key"], "left").select(
+        "partition", F.col("key").alias("category"), F.coalesce("n_new", F.lit(0)).alias("n_new"), F.col("value").cast("bigint").alias("total"))
+
+
+def _added(totals: DataFrame, news: DataFrame) -> DataFrame:
+    more = news.groupBy(*stored.PLACE, "key").agg(F.count("*").alias("n"))
+    every = totals.select(*stored.PLACE, "key", F.col("value").cast("bigint").alias("n")).unionByName(more)
+    return every.groupBy(*stored.PLACE, "key").agg(F.sum("n").cast("string").alias("value"))
 
 
 def cycling_counter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +145,12 @@ SELECT s.store, s.partition, s.key, s.value,
        s.partition IN (SELECT DISTINCT partition FROM records) AS drained
 FROM store_snapshot s
 """
+
+# The categories are those of categorised records, registered as a view of their own.
+TICKET_STORE_TOTALS_SQL = """
+WITH left_over AS (SELECT partition, key AS category, CASE WHEN regexp_full_match(value, '[0-9]{1,18}') THEN CAST(value AS BIGINT) ELSE 0 END AS n
+                   FROM store_snapshot WHERE store = 'ticket-store'),
+news AS (SELECT partition, category, count(*) AS n FROM categorised GROUP BY ALL)
+SELECT partition, category, coalesce(news.n, 0) AS n_new, coalesce(left_over.n, 0) + coalesce(news.n, 0) AS total
+FROM left_over FULL JOIN news USING (partition, category)
+"""

@@ -64,6 +64,19 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path for it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any Hadoop file system."""
+    fs, p = file_system(spark, path)
+    return bool(fs.exists(p))
+
+
 def materialize(df):
     """Write a DataFrame to the shared checkpoint folder and continue from it.
 

@@ -80,7 +80,7 @@ def counter_stream(spark: SparkSession, topic_dir: str, fail_in: int | None = No
 
 def emissions(folded: DataFrame) -> DataFrame:
     """Emitted rows: the sentinel for purges, the value with its counter for tags."""
-    p = folded.withColumn("_parsed", P.parse("value"))
+    p = P.with_parsed(folded)
     tag = F.col("action") == "tag"
     is_obj = F.col("value").rlike(r"^[ \t\n\r]*\{") & F.col("_parsed").isNotNull()
     return p.where(~tag | is_obj).select(

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+import models as M
 from tallystream.functions import payload
 from tallystream.operators.errors import apply_function
 from tallystream.plans import window_jobs
@@ -15,10 +16,10 @@ from tallystream.plans.store_jobs import cycling_counter
 
 def test_only_whole_json_values_parse(spark):
     # Values made up for this test.
-    good = ['{"a":1}', ' {"a":1} ', "[1]", '"x"', "3"]
+    good = ['{"a":1}', '{"a":1,"a":{"b":2,"b":3}}', ' {"a":1} ', "[1]", '"x"', "3"]
     bad = ['{"a":1} trailing', '{"a":1}}', '{"a":1}{"b":2}', "1,2", "", "{", "1],[2", '1,"end-of-value"']
     rows = spark.createDataFrame([(v,) for v in good + bad], "value string")
-    found = {r.value: r.ok for r in rows.select("value", payload.parse("value").isNotNull().alias("ok")).collect()}
+    found = {r.value: r.ok for r in payload.with_parsed(rows).select("value", F.col("_parsed").isNotNull().alias("ok")).collect()}
     assert found == {v: v in good for v in good + bad}
 
 
@@ -46,5 +47,9 @@ def test_restarted_counter_equals_the_batch_job(spark):
 
 def test_key_counts_are_exact(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    counts = window_jobs.approx_keys_per_window(spark, folder)
-    assert counts.where(F.col("keys_est") < 1).count() == 0 < counts.count()
+    keys = {}
+    for record in M.categorised(M.load(folder, "records")):
+        if record["key"] is not None:
+            keys.setdefault((record["category"], record["t_ms"] // 60_000 * 60_000), set()).add(record["key"])
+    counts = window_jobs.approx_keys_per_window(spark, folder).collect()
+    assert {(r.category, r.window_start_ms): r.keys_est for r in counts} == {k: len(v) for k, v in keys.items()}
