@@ -1,7 +1,7 @@
-"""The stream jobs: window counts, suppression with restarts, resumable routing, the counter.
+"""Stream jobs: resumable routing, watermarked counts, clusters per trigger.
 
 Each job reads a topic folder as a stream (Parquet files in arrival order),
-keeps its progress in a checkpoint and its own state in committed per-batch
+keeps its progress in a checkpoint and its outputs in committed per-batch
 tables, so a stop, crash or restart at any point neither loses nor repeats
 output.  The ``(spark, data_dir)`` entry points write the ``records`` table as
 such a topic folder, run the stream to the end (with restarts where the job is
@@ -15,17 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryException
 
 from tallystream.operators import errors as E
-from tallystream.operators import windows as W
 from tallystream.operators.clusters import clusterable, clusters
-from tallystream.operators.records import categorised, with_payload
-from tallystream.operators.scan import running_in_arrival_order
+from tallystream.operators.records import with_payload
 from tallystream.session import fresh_dir
 from tallystream.sources.log import RECORD_DDL, epoch_ms, read_table
-from tallystream.streaming.storage import BatchLog, exists, latest_per_key, write_marker
-
-WINDOW_MS = 4000
-LIMIT_MS = 4000
-
+from tallystream.streaming.storage import BatchLog, exists, write_marker
 
 # ---- topic folders -------------------------------------------------------------
 
@@ -58,178 +52,6 @@ def _run_available(query_builder) -> None:
     q.awaitTermination()
 
 
-# ---- exact window counts in update mode ----------------------------------------------
-
-class ExactWindowUpdates:
-    """foreachBatch handler: exact lateness with a global clock, updated counts per trigger.
-
-    State between batches: the stream time after the last committed batch
-    and the latest count of every window (the committed update rows).  A
-    batch's accepted records are those whose window end is after the stream
-    time at their arrival, with the clock carried in from earlier batches.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, size_ms: int = WINDOW_MS, grace_ms: int = 0):
-        self.log = BatchLog(spark, root)
-        self.size, self.grace = size_ms, grace_ms
-
-    def clock_before(self, batch_id: int):
-        c = self.log.read("clock", "stream_time_ms bigint", before=batch_id)
-        return c.agg(F.max("stream_time_ms")).first()[0]
-
-    def marked(self, batch_df: DataFrame, batch_id: int) -> tuple[DataFrame, object]:
-        prev = self.clock_before(batch_id)
-        c = categorised(self.log.first_deliveries(batch_df, batch_id)).dropDuplicates(["partition", "offset"])
-        m = W.assign_windows(c, self.size)
-        m = running_in_arrival_order(m, "t_ms", "max", [], inclusive="stream_time_ms",
-                                     exclusive="stream_time_before_ms")
-        if prev is not None:
-            m = m.withColumn("stream_time_ms", F.greatest(F.col("stream_time_ms"), F.lit(prev))) \
-                .withColumn("stream_time_before_ms", F.greatest(F.col("stream_time_before_ms"), F.lit(prev)))
-        m = m.withColumn("accepted", F.col("window_end_ms") + F.lit(self.grace) > F.col("stream_time_ms"))
-        return m, prev
-
-    def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        if self.log.is_committed(batch_id):
-            return
-        m, prev = self.marked(batch_df, batch_id)
-        delta = m.where("accepted").groupBy("category", "window_start_ms", "window_end_ms") \
-            .agg(F.count(F.lit(1)).alias("d"))
-        earlier = self.log.read("updates", "category string, window_start_ms bigint, window_end_ms bigint, n bigint",
-                                before=batch_id)
-        if prev is not None:
-            earlier = earlier.where(F.col("window_end_ms") > F.lit(prev))
-        last = latest_per_key(earlier, ["category", "window_start_ms"]).select("category", "window_start_ms",
-                                                                            F.col("n").alias("_prev"))
-        upd = delta.join(last, ["category", "window_start_ms"], "left").select(
-            "category", "window_start_ms", "window_end_ms",
-            (F.col("d") + F.coalesce(F.col("_prev"), F.lit(0))).alias("n"))
-        self.log.write("updates", batch_id, upd)
-        st = m.agg(F.max("stream_time_ms").alias("stream_time_ms"))
-        self.log.write("clock", batch_id, st.where(F.col("stream_time_ms").isNotNull()))
-        self.log.commit(batch_id)
-
-    def final_table(self) -> DataFrame:
-        u = self.log.read("updates", "category string, window_start_ms bigint, window_end_ms bigint, n bigint")
-        return latest_per_key(u, ["category", "window_start_ms"]).select(
-            "category", "window_start_ms", "window_end_ms", "n")
-
-
-def run_window_updates(spark: SparkSession, topic_dir: str, root: str) -> ExactWindowUpdates:
-    handler = ExactWindowUpdates(spark, root)
-    _run_available(topic_stream(spark, topic_dir).writeStream.foreachBatch(handler)
-                   .option("checkpointLocation", f"{root}/_checkpoint"))
-    return handler
-
-
-def stream_window_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming 4 s window counts in update mode with the exact lateness rule; the final table."""
-    root = fresh_dir(spark, "window-updates")
-    stage_topic(read_table(spark, data_dir, "records"), f"{root}/topic")
-    return run_window_updates(spark, f"{root}/topic", root).final_table()
-
-
-# ---- suppression until a time limit, with restarts ---------------------------------------
-
-class SuppressedWindows(ExactWindowUpdates):
-    """foreachBatch handler: suppression until a time limit, each window emitted once.
-
-    Window state (count, first send time, emitted) is committed per batch;
-    after a batch, every pending window whose timer (first send time + limit)
-    has been reached by stream time is emitted with its count.  With a limit
-    of at least window size + grace the window is closed by then, so the
-    count is final.
-    """
-
-    STATE = "category string, window_start_ms bigint, window_end_ms bigint, n bigint, first_t_ms bigint, emitted boolean"
-
-    def __init__(self, spark: SparkSession, root: str, limit_ms: int = LIMIT_MS):
-        super().__init__(spark, root)
-        self.limit = limit_ms
-
-    def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        if self.log.is_committed(batch_id):
-            return
-        m, prev = self.marked(batch_df, batch_id)
-        delta = m.where("accepted").groupBy("category", "window_start_ms", "window_end_ms").agg(
-            F.count(F.lit(1)).alias("d"),
-            F.min_by("t_ms", F.struct("r_ms", "partition", "offset")).alias("_t"))
-        earlier = self.log.read("state", self.STATE, before=batch_id)
-        if prev is not None:
-            earlier = earlier.where(F.col("first_t_ms") + F.lit(self.limit) > F.lit(prev))
-        last = latest_per_key(earlier, ["category", "window_start_ms"]).drop("batch_id")
-        st_now = m.agg(F.max("stream_time_ms")).first()[0]
-        if st_now is None:
-            st_now = prev
-        merged = last.join(delta, ["category", "window_start_ms"], "full_outer").select(
-            "category", "window_start_ms",
-            F.coalesce(last["window_end_ms"], delta["window_end_ms"]).alias("window_end_ms"),
-            (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("d"), F.lit(0))).alias("n"),
-            F.coalesce(F.col("first_t_ms"), F.col("_t")).alias("first_t_ms"),
-            F.coalesce(F.col("emitted"), F.lit(False)).alias("emitted"),
-            F.col("d").isNotNull().alias("_changed"))
-        due = (~F.col("emitted")) & (F.col("first_t_ms") + F.lit(self.limit) <= F.lit(st_now))
-        merged = merged.withColumn("_due", due if st_now is not None else F.lit(False))
-        self.log.write("emitted", batch_id, merged.where("_due").select(
-            "category", "window_start_ms", "window_end_ms", "n"))
-        self.log.write("state", batch_id, merged.where(F.col("_changed") | F.col("_due")).select(
-            "category", "window_start_ms", "window_end_ms", "n", "first_t_ms",
-            (F.col("emitted") | F.col("_due")).alias("emitted")))
-        if st_now is not None:
-            self.log.write("clock", batch_id, m.sparkSession.createDataFrame([(int(st_now),)], "stream_time_ms bigint"))
-        self.log.commit(batch_id)
-
-    def emitted(self) -> DataFrame:
-        return self.log.read("emitted", "category string, window_start_ms bigint, window_end_ms bigint, n bigint") \
-            .drop("batch_id")
-
-
-def run_suppressed_with_restarts(spark: SparkSession, records: DataFrame, root: str, runs: int = 3,
-                                 files_per_run: int = 2) -> SuppressedWindows:
-    """Run the suppressed window job, stopping and restarting from its checkpoint between runs.
-
-    New topic slices arrive between runs; each run processes what is there
-    and stops, as a job restarted on a timer does.
-    """
-    handler = SuppressedWindows(spark, root)
-    topic = f"{root}/topic"
-    r = records.withColumn("_r", epoch_ms("received_at"))
-    lo, hi = r.agg(F.min("_r"), F.max("_r")).first()
-    slices = runs * files_per_run
-    width = (hi - lo) // slices + 1 if lo is not None else 1
-    for run in range(runs):
-        for i in range(run * files_per_run, (run + 1) * files_per_run):
-            r.where((F.col("_r") >= lo + i * width) & (F.col("_r") < lo + (i + 1) * width)).drop("_r") \
-                .sortWithinPartitions("received_at", "partition", "offset").coalesce(1) \
-                .write.mode("append").parquet(topic)
-        _run_available(topic_stream(spark, topic).writeStream.foreachBatch(handler)
-                       .option("checkpointLocation", f"{root}/_checkpoint"))
-    return handler
-
-
-def run_restarting_every(start_query, restart_every_s: float = 227.0, max_runs: int | None = None) -> None:
-    """Keep a stream running, stopping and restarting it from its checkpoint every ``restart_every_s``.
-
-    ``start_query()`` must start the query with a fixed checkpoint location.
-    Stops when the query ends by itself or after ``max_runs`` runs.
-    """
-    runs = 0
-    while max_runs is None or runs < max_runs:
-        q = start_query()
-        finished = q.awaitTermination(restart_every_s)
-        if not finished:
-            q.stop()
-        runs += 1
-        if finished:
-            return
-
-
-def window_counts_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The suppressed window job as a restarted stream: every emitted window, once."""
-    root = fresh_dir(spark, "suppressed-restarts")
-    return run_suppressed_with_restarts(spark, read_table(spark, data_dir, "records"), root).emitted()
-
-
 # ---- the engine's own watermark ----------------------------------------------------------
 
 def stream_watermark_counts(spark: SparkSession, data_dir: str) -> DataFrame:

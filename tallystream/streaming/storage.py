@@ -67,9 +67,3 @@ class BatchLog:
             return self.spark.createDataFrame([], schema + ", batch_id int")
         return (self.spark.read.option("basePath", f"{self.root}/{name}").schema(schema + ", batch_id int")
                 .parquet(*paths))
-
-
-def latest_per_key(df: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
-    """The row of the greatest ``order`` per key."""
-    others = [c for c in df.columns if c not in keys]
-    return df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("_l")).select(*keys, "_l.*")

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+import models as M
 from tallystream.operators.errors import class_closure
 from tallystream.plans import routing_jobs, window_jobs
 from tallystream.sources.log import read_table
 from tallystream.streaming import jobs as S
+from tallystream.streaming import windows
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +27,7 @@ def rows(df, cols):
 
 def test_window_updates_equal_batch(spark, small):
     batch = window_jobs.drop_late(spark, small).groupBy("category", "window_start_ms").agg(F.count("*").alias("n"))
-    stream = S.stream_window_updates(spark, small)
+    stream = windows.stream_window_updates(spark, small)
     cols = ["category", "window_start_ms", "n"]
     assert rows(stream, cols) == rows(batch, cols)
 
@@ -45,7 +48,7 @@ def repeated_topic(spark, small, tmp_path_factory):
 
 def test_windows_count_records_delivered_in_two_batches_once(spark, small, repeated_topic, tmp_path):
     batch = window_jobs.drop_late(spark, small).groupBy("category", "window_start_ms").agg(F.count("*").alias("n"))
-    stream = S.run_window_updates(spark, repeated_topic, str(tmp_path)).final_table()
+    stream = windows.run_window_updates(spark, repeated_topic, str(tmp_path))
     cols = ["category", "window_start_ms", "n"]
     assert rows(stream, cols) == rows(batch, cols)
 
@@ -56,3 +59,34 @@ def test_routing_outputs_records_delivered_in_two_batches_once(spark, small, rep
     cols = ["partition", "offset", "route", "key", "value", "cause"]
     found = [tuple(r[c] for c in cols) for r in stream.collect()]
     assert len(found) == len(set(found)) and set(found) == rows(routing_jobs.error_routing(spark, small), cols)
+
+
+def test_suppressed_windows_survive_restarts(spark, small):
+    cols = ["category", "window_start_ms", "window_end_ms", "n"]
+    found = [tuple(r[c] for c in cols) for r in windows.window_counts_restartable(spark, small, restart_s=4).collect()]
+    assert len(found) == len(set(found)) and set(found) == rows(window_jobs.suppressed_window_counts(spark, small), cols)
+
+
+def test_held_windows_are_handed_over_once(spark, small, tmp_path):
+    """Stop half-way, drain, and go on: every window comes out once, either way."""
+    records = read_table(spark, small, "records")
+    middle = F.lit(records.agg(F.expr("percentile_approx(received_at, 0.5)")).first()[0])
+    root, topic, key = str(tmp_path), str(tmp_path / "topic"), ["category", "window_start_ms"]
+    S.stage_topic(records.where(F.col("received_at") < middle), topic, 2)
+    windows.run_suppressed_windows(spark, topic, root)
+    first = rows(windows.drain_held_windows(spark, root), key)
+    S.stage_topic(records.where(F.col("received_at") >= middle), topic, 2)
+    windows.run_suppressed_windows(spark, topic, root)
+    emitted = [tuple(r[c] for c in key) for r in windows.emitted_windows(spark, root).collect()]
+    last = rows(windows.drain_held_windows(spark, root), key)
+    every = [*first, *emitted, *last]
+    accepted = window_jobs.drop_late(spark, small)
+    assert first and last and len(every) == len(set(every)) and set(every) == rows(accepted, key)
+
+
+def test_windows_held_at_the_end(spark, data_dir):
+    counts = M.drop_late(M.load(data_dir, "records"))
+    emitted = {r[:2] for r in M.suppressed_window_counts(M.load(data_dir, "records"))}
+    found = {(r.category, r.window_start_ms): r.n for r in windows.stopped_window_stream(spark, data_dir).collect()}
+    want = Counter(r[2:4] for r in counts)
+    assert found == {w: n for w, n in want.items() if w not in emitted}
