@@ -15,6 +15,8 @@ from tallystream.llm import textkernel as kernel
 #: Words are runs of digits, letters and all non-ASCII characters.
 SEPARATORS = bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 WIDTHS = (1, 2, 3)
+#: How many hash buckets words are told apart by.
+BUCKETS = 1 << 18
 
 
 class Model(NamedTuple):
@@ -151,16 +153,16 @@ class Classifier(NamedTuple):
     cut: float
 
 
-def hashed_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def hashed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Runs of rows with their words as hash buckets and each text's first word."""
     for batch in batches:
         for part in kernel.slices(batch["text"]):
             found = kernel.words(part, SEPARATORS)
-            yield batch.slice(part.first, len(part.bounds) - 1), (found.hash % np.uint64(buckets)).astype(np.int64), found.first
+            yield batch.slice(part.first, len(part.bounds) - 1), (found.hash % np.uint64(BUCKETS)).astype(np.int64), found.first
 
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", lang_col: str = "lang", sample: int = 4000,
-        longest: int = 200_000, buckets: int = 1 << 18, cut: float = 0.3, calibrate: float = 0.25) -> Classifier:
+        longest: int = 200_000, cut: float = 0.3, calibrate: float = 0.25) -> Classifier:
     """Train on at most ``sample`` labelled texts, half of them of label 1 if there are so many.
 
     Only the sample's hashed words reach the Spark driver.  Rows are taken in the
@@ -180,7 +182,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", l
         chosen = part if chosen is None else chosen.union(part)
 
     def collected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words, first in hashed_words(batches, buckets):
+        for rows, words, first in hashed_words(batches):
             yield pa.RecordBatch.from_arrays([rows["label"], rows["lang"], rows["order"], pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(words, pa.int32()))],
                                              ["label", "lang", "order", "words"])
 
@@ -224,10 +226,9 @@ def score_texts(documents: DataFrame, classifier: Classifier, text_col: str = "t
     """Add each whole text's score; a null text counts as empty.  All columns stay, one named ``score_col`` is replaced."""
     kept = [F.col(f"`{c}`") for c in documents.columns if c != score_col]
     rows = documents.select(F.struct(*kept).alias("row"), F.col(text_col).alias("text")) if kept else documents
-    buckets = 1 << 18
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words, first in hashed_words(batches, buckets):
+        for rows, words, first in hashed_words(batches):
             yield pa.RecordBatch.from_arrays([rows["row"], pa.array(scores(classifier.model, words, first).astype(np.float64))], ["row", "score"])
 
     return rows.mapInArrow(scored, f"row {rows.schema['row'].dataType.simpleString()}, score double").select("row.*", F.col("score").alias(score_col))
