@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)``.  ``docs`` is what the stage before
 kept, written and read again, with the columns of ``documents``; the last stage
-returns what its token files hold.
+returns what its token files hold.  Null texts count as empty.  Documents may have
+further columns of any name, and ids may repeat or be missing.  An empty table passes through.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.llm import decontaminate, hyperminhash, jobs, mixing, tokenfiles, toxicity
-from tallystream.session import fresh_dir
+from tallystream.session import fresh_dir, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -22,9 +23,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of the smallest id of each group of near copies."""
-    kept = hyperminhash.near_documents(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """Keep the document of the smallest id of each group of near copies; of rows with the same id and text, one."""
+    kept = materialize(hyperminhash.near_documents(docs).where("kept").groupBy(F.col("doc_id").alias("kept_id")).agg(F.count("*").alias("rows")))
+    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    again = kept.where("rows > 1 OR kept_id IS NULL")
+    if again.isEmpty():
+        return found
+    repeated = docs["doc_id"].eqNullSafe(again["kept_id"])
+    return found.join(again, repeated, "left_anti").union(found.join(again, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,9 +42,7 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its share of the words."""
-    copies = mixing.mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["id"]))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select([docs[c] for c in docs.columns]))
+    return mixing.mixed_documents(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
