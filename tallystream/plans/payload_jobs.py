@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.operators import records as R
+from tallystream.operators.clusters import quarantined
 from tallystream.operators.windows import assign_windows as _assign
 from tallystream.sources.log import dedupe_deliveries as _dedupe
 from tallystream.sources.log import one_per_position, read_table
+from tallystream.sources.sinks import publish
 
 
 def records_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +43,18 @@ def dedupe_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic", "partition", "offset", "timestamp", "received_at", "key", "value", "headers")
 
 
-def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status per record: the first problem that would stop the keyed jobs, or ok."""
-    return once_after(R.validate(raw_records(spark, data_dir)).select("partition", "offset", "status"))
+def refused_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that the window and clustering jobs refuse, with the reason.
+
+    Few are, so repeated deliveries are dropped after the choice.
+    """
+    return once_after(quarantined(raw_records(spark, data_dir)))
+
+
+def validate_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Status per record: the first problem that would stop the keyed jobs, or ok.  Others than ok are set aside whole."""
+    checked = R.validate(raw_records(spark, data_dir))
+    return publish(once_after(checked.select("partition", "offset", "status")), "validated", out_dir, refused=once_after(checked.where("status != 'ok'")))
 
 
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +72,10 @@ def tag_original_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.tag_original_key(records_once(spark, data_dir))
 
 
-def rekey_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New key from the category field, with a status for missing and non-string categories."""
-    return R.rekey_by_category(records_once(spark, data_dir))
+def rekey_by_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """New key from the category field, with a status for missing and non-string categories; the latter are set aside too."""
+    refused = once_after(R.rekey_by_category(raw_records(spark, data_dir)).where("status = 'error'"))
+    return publish(R.rekey_by_category(records_once(spark, data_dir)), "rekeyed", out_dir, refused)
 
 
 def serialize_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallystream.operators import state as S
 from tallystream.operators.records import categorised
 from tallystream.plans.payload_jobs import once_after, raw_records, records_once
-from tallystream.session import exists, fresh_dir
+from tallystream.session import exists, fresh_dir, materialize
 from tallystream.sources import stored
 from tallystream.sources.log import epoch_ms, read_table
-from tallystream.sources.sinks import write_lines, write_table
+from tallystream.sources.sinks import publish, write_lines, write_table
 
 
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,16 +91,14 @@ def _added(totals: DataFrame, news: DataFrame) -> DataFrame:
     return every.groupBy(*stored.PLACE, "key").agg(F.sum("n").cast("string").alias("value"))
 
 
-def cycling_counter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counter job's emissions: purge sentinels and tagged records, per partition store."""
-    out = S.cycling_counter(records_once(spark, data_dir))
-    return out.where(~F.col("quarantined")).select("partition", "offset", "out_key", "out_value", "counter")
+def cycling_counter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The counter job's emissions: purge sentinels and tagged records, per partition store.
 
-
-def cycling_counter_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records the counter job would tag but whose value is not a JSON object."""
-    out = S.cycling_counter(records_once(spark, data_dir))
-    return out.where(F.col("quarantined")).select("partition", "offset", "out_key", "n")
+    Records that it would tag but whose value isn't a JSON object are set aside.
+    """
+    out = materialize(S.cycling_counter(records_once(spark, data_dir)))
+    return publish(out.where(~F.col("quarantined")).select("partition", "offset", "out_key", "out_value", "counter"), "cycling-counter", out_dir,
+                   refused=out.where("quarantined").select("partition", "offset", F.col("out_key").alias("key"), "n"))
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,21 +3,21 @@
 Stream time, lateness and suppression follow the rules in
 :mod:`tallystream.operators.windows`.  Only categorised records (object values
 with a string category) count or move the clock; the others are quarantined
-(see :func:`window_job_quarantine`).
+(see :func:`refused_records`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.operators import windows as W
 from tallystream.operators.fold import resetting_deadline_fold, sorted_fold
-from tallystream.operators.records import categorised, with_payload
-from tallystream.plans.payload_jobs import once_after, raw_records, records_once
+from tallystream.operators.records import categorised
+from tallystream.plans.payload_jobs import once_after, raw_records, refused_records
 from tallystream.session import fresh_dir, materialize
 from tallystream.sources.log import read_table
-from tallystream.sources.sinks import write_table
+from tallystream.sources.sinks import publish, write_table
 
 WINDOW_MS = 4000
 GRACE_MS = 0
@@ -38,13 +38,6 @@ def _marked(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return c, W.mark_late(c, WINDOW_MS, GRACE_MS)
 
 
-def window_job_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records the window job refuses: non-object values and non-string categories."""
-    p = with_payload(records_once(spark, data_dir))
-    return p.where((F.col("kind") != "object") | ~F.col("category_type").isin("string", "missing", "null")) \
-        .select("partition", "offset", "key", "value", F.coalesce("category_type", "kind").alias("reason"))
-
-
 def window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per category in each 4 s window of send time, no lateness rule."""
     c = once_after(categorised(raw_records(spark, data_dir)))
@@ -71,17 +64,23 @@ def count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.count_updates(m).select("partition", "offset", "category", "window_start_ms", "n")
 
 
-def final_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_window_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One final count per category and 4 s window, once the window has closed in stream time."""
     c, m = _marked(spark, data_dir)
-    return W.until_window_closes(m, W.final_stream_time(c), GRACE_MS) \
-        .select("category", "window_start_ms", "window_end_ms", "n")
+    counts = W.until_window_closes(m, W.final_stream_time(c), GRACE_MS).select("category", "window_start_ms", "window_end_ms", "n")
+    return publish(counts, "final-window-counts", out_dir, refused_records(spark, data_dir))
+
+
+def window_line() -> Column:
+    """The log line of a window's count: 'category: start - end: n'."""
+    return F.format_string("%s: %d - %d: %d", "category", "window_start_ms", "window_end_ms", "n")
 
 
-def suppressed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def suppressed_window_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Counts per category and 4 s window, emitted once a 4 s timer from the first record expires."""
     c, m = _marked(spark, data_dir)
-    return W.until_time_limit(m, W.final_stream_time(c), LIMIT_MS)
+    return publish(W.until_time_limit(m, W.final_stream_time(c), LIMIT_MS), "suppressed-window-counts", out_dir,
+                   refused_records(spark, data_dir), window_line())
 
 
 def window_count_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -102,10 +101,7 @@ def window_count_corrections(spark: SparkSession, data_dir: str, out_dir: str |
 
 def window_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log lines of the final window counts: 'category: start - end: n'."""
-    f = final_window_counts(spark, data_dir)
-    line = F.concat(F.col("category"), F.lit(": "), F.col("window_start_ms").cast("string"), F.lit(" - "),
-                    F.col("window_end_ms").cast("string"), F.lit(": "), F.col("n").cast("string"))
-    return f.select(line.alias("line"))
+    return final_window_counts(spark, data_dir).select(window_line().alias("line"))
 
 
 def suppression_emit_points(spark: SparkSession, data_dir: str) -> DataFrame:

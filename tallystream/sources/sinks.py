@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallystream.session import fresh_dir
+
 
 def write_records(df: DataFrame, path: str, partition_by: str | None = "topic", mode: str = "overwrite") -> None:
     """Write records as Parquet, one folder per topic.  ``overwrite`` makes a rerun replace earlier output."""
@@ -23,6 +25,22 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def publish(result: DataFrame, name: str, out_dir: str | None = None, refused: DataFrame | None = None, line: Column | None = None) -> DataFrame:
+    """Write a job's ``rows``, the records it ``refused`` and its ``log``, and return the rows as stored.
+
+    They go below ``out_dir``, or a new folder named after the job.  The log has one text ``line`` per row.
+    """
+    spark = result.sparkSession
+    root = out_dir or fresh_dir(spark, name)
+    if refused is not None:
+        write_table(refused, f"{root}/refused")
+    write_table(result, f"{root}/rows")
+    rows = spark.read.schema(result.schema).parquet(f"{root}/rows")
+    if line is not None:
+        write_lines(rows.select(line.alias("line")), f"{root}/log")
+    return rows
+
+
 def format_lines(df: DataFrame, template: str, *cols: str | Column) -> DataFrame:
     """One text line per row from a printf-style template."""
     return df.select(F.format_string(template, *cols).alias("line"))
