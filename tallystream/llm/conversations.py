@@ -66,7 +66,6 @@ def least_costs(turns: str, goals: tuple[int, ...]) -> list[int]:
     return out
 
 
-@lru_cache(1 << 14)
 def cheapest_edits(turns: str, start: int = START, goals: tuple[int, ...] = SOUND) -> tuple[int, str]:
     """Cost and edits of the cheapest repair of a few turns; of several, the first in ASCII order.
 
@@ -231,10 +230,11 @@ def conversation_report(conversations: DataFrame, block: int = BLOCK) -> DataFra
 
     def solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def ways() -> Iterator[tuple]:
+            repair = lru_cache(1 << 14)(cheapest_edits)  # short conversations are often alike
             for conv, at, count, turns in _rows(batches):
                 for start in range(4) if at else (START,):
                     for end in range(4) if at < count - 1 else (-1,):
-                        found = cheapest_edits(turns, start) if end < 0 else edits_between(turns, start, end)
+                        found = repair(turns, start) if end < 0 else edits_between(turns, start, end)
                         if found:
                             yield conv, at, start, end, *found
 
