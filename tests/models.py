@@ -288,7 +288,8 @@ def running_store_size(records):
     return out
 
 
-def cycling_counter(records):
+def cycling_counter(records, refused=None):
+    """The emissions; positions of tagged records without a JSON object are added to ``refused``."""
     stores = defaultdict(set)
     out = set()
     for r in sorted(once(records), key=lambda r: (r["partition"], r["offset"])):
@@ -308,6 +309,8 @@ def cycling_counter(records):
         else:
             kind, obj = parse(r["value"])
             if kind != "object":
+                if refused is not None:
+                    refused.add((r["partition"], r["offset"]))
                 continue
             obj = dict(obj)
             obj["counter"] = str(n)

@@ -40,7 +40,8 @@ def test_refused_records_and_log_lines(spark, data_dir, recs, tmp_path, job, lin
     elif job is payload_jobs.rekey_by_category:
         want = {(r.partition, r.offset) for r in rows if r.status == "error"}
     elif job is store_jobs.cycling_counter:
-        want = {x for x in refused if x not in {(r.partition, r.offset) for r in rows}}
+        want = set()
+        M.cycling_counter(recs, want)
     else:
         want = {(r["partition"], r["offset"]) for r in recs if not usable(r)}
     assert refused == want and refused
