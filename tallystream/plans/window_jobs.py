@@ -61,7 +61,7 @@ def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count changelog: after each accepted record, its window's new count."""
     _, m = _marked(spark, data_dir)
-    return W.count_updates(m).select("partition", "offset", "category", "window_start_ms", "n")
+    return W.count_updates(materialize(m)).select("partition", "offset", "category", "window_start_ms", "n")
 
 
 def final_window_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -107,6 +107,7 @@ def window_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def suppression_emit_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each emitted window, the record whose arrival made stream time reach the timer deadline."""
     c, m = _marked(spark, data_dir)
+    m = materialize(m)
     windows = W.windows_with_first_time(m).select(
         "category", "window_start_ms", "n", (F.col("first_t_ms") + F.lit(LIMIT_MS)).alias("deadline"))
     emitted = windows.where(F.col("deadline") <= W.final_stream_time(c))
