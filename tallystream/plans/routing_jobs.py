@@ -20,7 +20,7 @@ from tallystream.operators.records import with_payload
 from tallystream.session import broadcast_if_small, exists, fresh_dir, materialize
 from tallystream.sources import stored
 from tallystream.sources.log import dedupe_deliveries, epoch_ms, one_per_position, read_table, start_offsets
-from tallystream.sources.sinks import write_records, write_table
+from tallystream.sources.sinks import publish, write_records, write_table
 
 # Workers get this module's functions by value and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -102,14 +102,14 @@ def error_routing(spark: SparkSession, data_dir: str, out_dir: str | None = None
         F.when(~ok, F.decode(F.element_at("headers", -1)["value"], "UTF-8")).alias("cause"))
 
 
-def success_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def success_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Succeeded records with the application's result value under their own key (no stop)."""
-    return E.success_records(outcomes(spark, data_dir))
+    return publish(E.success_records(outcomes(spark, data_dir)), "success-records", out_dir)
 
 
-def dead_letter_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recoverably failed records with the failure message appended as a header (no stop)."""
-    return E.dead_letter_records(outcomes(spark, data_dir))
+    return publish(E.dead_letter_records(outcomes(spark, data_dir)), "dead-letter-records", out_dir)
 
 
 def dead_letter_readback(spark: SparkSession, data_dir: str) -> DataFrame:

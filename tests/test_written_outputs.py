@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import models as M
-from tallystream.plans import cluster_jobs, load_jobs, payload_jobs, store_jobs, window_jobs
+from tallystream.plans import cluster_jobs, load_jobs, payload_jobs, routing_jobs, store_jobs, window_jobs
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +86,14 @@ def test_backlog_is_polled_once(spark, data_dir, recs, tmp_path):
     for polls in (1, None, None):
         clusters = cluster_jobs.cluster_reader_restart(spark, data_dir, str(tmp_path), polls)
     assert found(clusters) == want
+
+
+def test_both_outputs_are_written(spark, data_dir, tmp_path):
+    found = M.outcomes(*(M.load(data_dir, t) for t in ("records", "replies", "error_classes")))
+    want = Counter((r["partition"], r["offset"], r["key"], r["reply"]["result_value"]) for r in found if r["route"] == "ok")
+    assert counted(routing_jobs.success_records(spark, data_dir, str(tmp_path / "ok"))) == want
+    assert counted(spark.read.parquet(str(tmp_path / "ok/rows"))) == want
+    want = Counter((r["partition"], r["offset"], r["key"], r["value"], r["reply"]["error_message"] or "") for r in found if r["route"] == "recoverable")
+    letters = routing_jobs.dead_letter_records(spark, data_dir, str(tmp_path / "failed")).collect()
+    assert all(r.headers[-1].key == "exception cause" for r in letters)
+    assert Counter((r.partition, r.offset, r.key, r.value, r.headers[-1].value.decode()) for r in letters) == want
