@@ -35,6 +35,9 @@ def byte_letters() -> dict[int, str]:
 class Encoder(dict):
     """Token ids, as little-endian bytes, of each stretch of text from one space to the next.
 
+    A stretch is looked up by what follows its space, so that no text has to be
+    put together for it.
+
     Byte-level BPE never merges across its split pattern, and the pattern always
     splits before a space that a visible character follows.  So a text's ids are
     those of its stretches, and each different stretch is encoded just once.
@@ -50,26 +53,41 @@ class Encoder(dict):
         # A space before more white space or the end isn't such a place.
         self.whole = re.compile("|".join([*special, rf" (?:[{_SPACE}]|$)"]))
         self.split, self.letters = regex.compile(_SPLIT), byte_letters()
+        self.parts: dict[str, bytes] = {}
         self.coded = [np.array([i], self.dtype).tobytes() for i in range(self.tokenizer.get_vocab_size())]
 
-    def __missing__(self, stretch: str) -> bytes:
-        word = stretch[1:] if stretch.startswith(" ") else stretch
-        plain = word.isascii() and word.isalpha()
-        parts = [stretch] if plain else self.split.findall(stretch)
-        if len(parts) > 1:
-            found = b"".join([self[part] for part in parts])
-        else:
-            shown = stretch.replace(" ", "\u0120") if plain else stretch.encode().decode("latin-1").translate(self.letters)
-            found = b"".join([self.coded[token.id] for token in self.model.tokenize(shown)])
+    def __missing__(self, word: str) -> bytes:
+        found = self.stretch(" " + word)
         if len(self) < _MEMO:  # by then the frequent ones are in
-            self[stretch] = found
+            self[word] = found
+        return found
+
+    def stretch(self, text: str) -> bytes:
+        """The ids of a text without a space behind its first character."""
+        parts = [text] if text.isalpha() or text[:1] == " " and text[1:].isalpha() else self.split.findall(text)
+        if len(parts) == 1:
+            return self.merged(text)
+        return b"".join([self[part[1:]] if part[0] == " " else self.part(part) for part in parts])
+
+    def part(self, text: str) -> bytes:
+        """The ids of what the split pattern keeps together, without a space before it."""
+        found = self.parts.get(text)
+        if found is None:
+            found = self.merged(text)
+            if len(self.parts) < _MEMO:
+                self.parts[text] = found
         return found
 
+    def merged(self, text: str) -> bytes:
+        """The ids of one part, merged by the tokenizer's model."""
+        shown = text.replace(" ", "\u0120") if text.isascii() and text.isprintable() else text.encode().decode("latin-1").translate(self.letters)
+        return b"".join([self.coded[token.id] for token in self.model.tokenize(shown)])
+
     def encode(self, text: str) -> bytes:
         if self.whole.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
         first, *rest = text.split(" ")
-        return b"".join([self[first], *map(self.__getitem__, [" " + x for x in rest])])
+        return b"".join([self.stretch(first), *map(self.__getitem__, rest)])
 
 
 @functools.lru_cache(1)
