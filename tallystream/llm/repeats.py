@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -15,7 +16,7 @@ from tallystream.llm.grouping import suffix_array
 from tallystream.session import materialize
 
 _GRAM = 32
-#: Larger groups of different pieces are compared string by string, spread over the cluster.
+#: Larger groups of different pieces are divided by more of the bytes that their strings share.
 GROUP = 1500
 
 
@@ -106,6 +107,32 @@ def repeated_starts(parts: list[bytes], place: list[tuple], width: int) -> Itera
     return zip(part[fresh].tolist(), start[fresh].tolist(), np.diff(np.r_[fresh, len(part)]).tolist())
 
 
+def divided(parts: DataFrame, cell: int, width: int) -> DataFrame:
+    """Divide groups of pieces ``(anchor, doc, tie, low, middle, bytes)`` into groups whose strings have more in common.
+
+    Equal strings have their anchor at the same place.  So each piece is cut to the
+    strings whose anchor stands within the same ``cell`` places.  All of these hold the
+    same ``width - cell + 1`` bytes around the anchor, which name their new group.  A
+    piece gives at most three rows where ``cell`` is half of what it was before; with
+    a cell of one, a group's strings are all equal.  Pieces that equal an earlier one
+    as a whole are marked as ``copy``; ``size`` counts the others of the group, and
+    pieces that are alone in theirs are left out.
+    """
+    place, last = F.struct("doc", "tie", "low"), F.length("bytes") - width
+    low, high = (F.col("part") * cell, F.col("part") * cell + cell - 1)
+    skip = F.greatest(F.lit(0), F.col("middle") - high)
+    common = F.substring("bytes", F.col("middle") - low + 1, F.lit(width - cell + 1))
+    cut = (parts.withColumn("part", F.explode(F.sequence(F.floor((F.col("middle") - last) / cell).cast("int"), F.floor(F.col("middle") / cell).cast("int"))))
+           .select(F.xxhash64("anchor", "part", common).alias("anchor"), "doc", "tie", (F.col("low") + skip).alias("low"), (F.col("middle") - skip).alias("middle"),
+                   F.substring("bytes", skip + 1, F.least(last, F.col("middle") - low) - skip + width).alias("bytes"))
+           .withColumn("covered", F.xxhash64("bytes")))
+    first = cut.groupBy("anchor", "covered").agg(F.min(place).alias("first"))
+    size = first.groupBy("anchor").agg(F.count("*").alias("size"))
+    return (cut.join(first, ["anchor", "covered"]).join(size, "anchor").withColumn("copy", place != F.col("first")).where("copy or size > 1")
+            .select("anchor", "doc", "tie", "low", "middle", F.when(~F.col("copy"), F.col("bytes")).alias("bytes"),
+                    (F.length("bytes") - width + 1).alias("run"), "size", "copy"))
+
+
 def remove_repeats(documents: DataFrame, width: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove each byte covered by a ``width``-byte string that also starts earlier.
 
@@ -120,8 +147,8 @@ def remove_repeats(documents: DataFrame, width: int = 100, id_col: str = "doc_id
        as a whole need no look at their text: all but the first are repeated.
     2. Different pieces with one anchor may share strings.  They are cut down to what
        any other piece of the group shares with them.  A suffix array of the
-       different texts that remain brings equal strings together.  The strings of
-       very large groups are grouped by hash over the cluster instead.
+       different texts that remain brings equal strings together.
+    3. Very large groups are first divided until each part is small enough for that.
     """
     key = [F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("doc"), F.xxhash64(text_col).alias("tie")]
     rows = documents.select(*key, F.col(text_col).alias("text"))
@@ -193,24 +220,18 @@ def remove_repeats(documents: DataFrame, width: int = 100, id_col: str = "doc_id
         if held:
             yield _marks(solved(held))
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in kernel.slices(batch["bytes"]):
-                n = np.diff(texts.bounds) - width + 1
-                row = np.repeat(np.arange(len(n)), n)
-                step = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-                own = kernel.window_hashes(texts.data, width)[texts.bounds[:-1][row] + step]
-                row += texts.first
-                yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), batch["anchor"].take(pa.array(row)), batch["doc"].take(pa.array(row)),
-                                                  batch["tie"].take(pa.array(row)), pa.array(batch["low"].to_numpy()[row] + step)], ["string", "anchor", "doc", "tie", "low"])
-
-    small = (parts.where("not large").select("anchor", "doc", "tie", "low", "middle", "bytes").repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(grouped, "doc long, tie long, low long, run int"))
-    each = parts.where("large").mapInArrow(strings, "string long, anchor long, doc long, tie long, low long")
-    first = each.groupBy("string", "anchor").agg(F.min(F.struct("doc", "tie", "low")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    large = (each.join(first, ["string", "anchor"]).where(F.struct("doc", "tie", "low") != F.col("first"))
-             .select("doc", "tie", "low", F.lit(1).alias("run")))
-    marks = copies.union(small).union(large).groupBy("doc", "tie").agg(F.collect_list(F.struct("low", "run")).alias("marks"))
+    columns = ["anchor", "doc", "tie", "low", "middle", "bytes"]
+    small, cell = [parts.where("not large").select(columns)], width - _GRAM + 1
+    large = parts.where("large").select(columns)
+    while cell > 1 and not large.isEmpty():
+        cell = -(-cell // 2)
+        told = materialize(divided(large, cell, width))
+        copies = copies.union(told.where("copy").select("doc", "tie", "low", "run"))
+        small.append(told.where(~F.col("copy") & (F.col("size") <= GROUP)).select(columns))
+        large = told.where(~F.col("copy") & (F.col("size") > GROUP)).select(columns)
+    shared = (functools.reduce(DataFrame.union, small).repartition("anchor").sortWithinPartitions("anchor")
+              .mapInArrow(grouped, "doc long, tie long, low long, run int"))
+    marks = copies.union(shared).groupBy("doc", "tie").agg(F.collect_list(F.struct("low", "run")).alias("marks"))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
