@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tallystream.operators import log_health as L
 from tallystream.plans.payload_jobs import records_once
-from tallystream.sources.generate import generate_records
-from tallystream.sources.log import read_table, resume_from_offsets
+from tallystream.session import exists, fresh_dir
+from tallystream.sources.generate import as_envelope, generate_records
+from tallystream.sources.log import read_table, resume_from_offsets, start_offsets
+from tallystream.sources.sinks import append_records, publish
 
 # End of the producers' traffic window.
 TRAFFIC_END_MS = int(dt.datetime(2026, 3, 2, 10, 0, tzinfo=dt.timezone.utc).timestamp() * 1000)
@@ -26,16 +28,23 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.consumer_lag(records_once(spark, data_dir), read_table(spark, data_dir, "offset_commits"))
 
 
-def resume_from_commits(spark: SparkSession, data_dir: str, group_id: str = "window-counter") -> DataFrame:
-    """Records the group reads on start: from its last commit, or nothing under reset 'latest'."""
-    recs = records_once(spark, data_dir)
-    return resume_from_offsets(recs, read_table(spark, data_dir, "offset_commits"), group_id) \
-        .select("partition", "offset", "key", "value")
+def resume_from_commits(spark: SparkSession, data_dir: str, group_id: str = "window-counter", out_dir: str | None = None,
+                        topic: str = "ingest") -> DataFrame:
+    """Records the group reads on start: from its last commit, or nothing under reset 'latest'.
 
-
-def next_commits(resumed: DataFrame) -> DataFrame:
-    """The offsets to commit after a run: one past the last record read per partition."""
-    return resumed.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
+    They are written to ``rows`` below ``out_dir``; then the end of each partition's
+    log is added to ``commits``, where the next run with the same folder goes on.
+    """
+    root = out_dir or fresh_dir(spark, "resume-from-commits")
+    recs, commits = records_once(spark, data_dir), read_table(spark, data_dir, "offset_commits")
+    place = ["group_id", "topic", "partition", "next_offset", "committed_at"]
+    if exists(spark, f"{root}/commits"):
+        commits = commits.select(place).union(spark.read.parquet(f"{root}/commits").select(place))
+    rows = publish(resume_from_offsets(recs, commits, group_id, topic).select("partition", "offset", "key", "value"), "resume-from-commits", root)
+    (start_offsets(recs, commits, group_id, topic)
+     .select(F.lit(group_id).alias("group_id"), F.lit(topic).alias("topic"), "partition", F.col("log_end").alias("next_offset"),
+             F.current_timestamp().alias("committed_at")).write.mode("append").parquet(f"{root}/commits"))
+    return rows
 
 
 def producer_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +52,11 @@ def producer_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.producer_retry_groups(records_once(spark, data_dir))
 
 
-def record_generation(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Stand-in records of the configured producers, one per period, seeded."""
-    return generate_records(read_table(spark, data_dir, "producers"), TRAFFIC_END_MS, seed)
+def record_generation(spark: SparkSession, data_dir: str, seed: int = 42, topic_dir: str | None = None, partitions: int = 8) -> DataFrame:
+    """Stand-in records of the configured producers, one per period, seeded; they are appended to the topic in ``topic_dir``."""
+    rows = generate_records(read_table(spark, data_dir, "producers"), TRAFFIC_END_MS, seed)
+    append_records(as_envelope(rows, "ingest", partitions), topic_dir or fresh_dir(spark, "generated-topic"))
+    return rows
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) for tests.

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallystream.session import fresh_dir
+from tallystream.operators.scan import running_aggregate
+from tallystream.session import exists, fresh_dir
+from tallystream.sources.log import epoch_ms
 
 
 def write_records(df: DataFrame, path: str, partition_by: str | None = "topic", mode: str = "overwrite") -> None:
@@ -16,6 +18,21 @@ def write_records(df: DataFrame, path: str, partition_by: str | None = "topic",
     writer.parquet(path)
 
 
+def append_records(records: DataFrame, path: str) -> None:
+    """Append records in the envelope schema to a topic folder.
+
+    They get their partition's next free offsets, in the order of their send times.
+    """
+    counted = running_aggregate(records.withColumn("_one", F.lit(1)), "_one", "sum", scope=["partition"],
+                                levels=[("_minute", F.floor(epoch_ms("timestamp") / 60_000))],
+                                order=["timestamp", "key", "value"], block_keys=["_minute"], exclusive="_before")
+    offset = F.coalesce("_before", F.lit(0)).cast("bigint")
+    if exists(records.sparkSession, path):
+        held = records.sparkSession.read.parquet(path).groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
+        counted, offset = counted.join(held, "partition", "left"), offset + F.coalesce("_next", F.lit(0))
+    counted.withColumn("offset", offset).select(records.columns).write.mode("append").parquet(path)
+
+
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     """Write one text line per row (a log of results)."""
     lines.select(F.col(column).alias("value")).write.mode("overwrite").text(path)

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import models as M
-from tallystream.plans import cluster_jobs, load_jobs, payload_jobs, routing_jobs, store_jobs, window_jobs
+from tallystream.plans import cluster_jobs, load_jobs, log_jobs, payload_jobs, routing_jobs, store_jobs, window_jobs
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +97,30 @@ def test_both_outputs_are_written(spark, data_dir, tmp_path):
     letters = routing_jobs.dead_letter_records(spark, data_dir, str(tmp_path / "failed")).collect()
     assert all(r.headers[-1].key == "exception cause" for r in letters)
     assert Counter((r.partition, r.offset, r.key, r.value, r.headers[-1].value.decode()) for r in letters) == want
+
+
+def test_a_group_reads_each_record_once(spark, data_dir, recs, tmp_path):
+    commits = [c for c in M.load(data_dir, "offset_commits") if (c["group_id"], c["topic"]) == ("window-counter", "ingest")]
+    want, ends = Counter(), {}
+    for p in {r["partition"] for r in recs}:
+        own = [r for r in recs if r["partition"] == p]
+        low, ends[p] = min(r["offset"] for r in own), max(r["offset"] for r in own) + 1
+        start = max(((c["committed_at"], c["next_offset"]) for c in commits if c["partition"] == p), default=(None, ends[p]))[1]
+        want.update((p, r["offset"], r["key"], r["value"]) for r in own if r["offset"] >= (start if low <= start <= ends[p] else ends[p]))
+    assert want and counted(log_jobs.resume_from_commits(spark, data_dir, out_dir=str(tmp_path))) == want
+    assert {r.partition: r.next_offset for r in spark.read.parquet(str(tmp_path / "commits")).collect()} == ends
+    assert log_jobs.resume_from_commits(spark, data_dir, out_dir=str(tmp_path)).count() == 0
+
+
+def test_generated_records_are_appended(spark, sf001, tmp_path):
+    topic = str(tmp_path / "topic")
+    held = lambda: sorted(map(tuple, spark.read.parquet(topic).select("partition", "offset", "timestamp", "key", "value").collect()))
+    rows = counted(log_jobs.record_generation(spark, sf001, topic_dir=topic).select("timestamp", "key", "value"))
+    first = held()
+    assert rows and Counter(r[2:] for r in first) == rows
+    assert all(x[2] <= y[2] for x, y in zip(first, first[1:]) if x[0] == y[0])
+    log_jobs.record_generation(spark, sf001, seed=7, topic_dir=topic)
+    both = held()
+    assert len(both) == 2 * len(first) and set(first) < set(both)
+    ends = Counter(r[0] for r in both)
+    assert [r[:2] for r in both] == [(p, k) for p in sorted(ends) for k in range(ends[p])]
