@@ -33,10 +33,23 @@ def write_index(documents: DataFrame, path: str, text_col: str = "text") -> None
 def _stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write and reread a table, so that the planner knows its size before it chooses a join."""
     path = fresh_dir(df.sparkSession, purpose)
-    df.coalesce(1).write.parquet(path) if purpose == "decontaminate-terms" else df.write.parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _items(phrases: DataFrame, item_col: str, phrase_col: str) -> DataFrame:
+    """``(phrase, item, words)`` of all phrases that have an id and a word; ``phrase`` is a short key."""
+    return (phrases.where(F.col(item_col).isNotNull())
+            .select(F.col(item_col).cast("string").alias("item"), F.filter(split_words(F.col(phrase_col)), lambda w: w != "").alias("words"))
+            .where(F.size("words") > 0).distinct().withColumn("phrase", F.xxhash64("item", "words")))
+
+
+def _postings(index: DataFrame, terms: DataFrame) -> DataFrame:
+    """How many postings each word of ``terms`` has; words without any are left out."""
+    vocabulary = _stored(terms.select("word").distinct(), "decontaminate-terms")
+    return index.join(vocabulary, "word").groupBy("word").agg(F.count("*").alias("postings"))
+
+
 def find_phrases(spark: SparkSession, index_path: str, texts: DataFrame, phrases: DataFrame, width: int = 10,
                  text_col: str = "text", item_col: str = "item_id", phrase_col: str = "text") -> DataFrame:
     """Every place where ``width`` successive words of a phrase occur in an indexed text.
@@ -49,26 +62,23 @@ def find_phrases(spark: SparkSession, index_path: str, texts: DataFrame, phrases
     are too many to broadcast.
     """
     index = spark.read.parquet(index_path)
-    items = (phrases.where(F.col(item_col).isNotNull())
-             .select(F.col(item_col).cast("string").alias("item"), F.filter(split_words(F.col(phrase_col)), lambda w: w != "").alias("words"))
-             .where(F.size("words") > 0).distinct().withColumn("phrase", F.xxhash64("item", "words")))
+    items = _items(phrases, item_col, phrase_col)
     terms = items.select("phrase", F.posexplode("words").alias("place", "word"))
-    vocabulary = _stored(terms.select("word").distinct(), "decontaminate-terms")
-    found = index.join(vocabulary, "word").groupBy("word").agg(F.count("*").alias("postings"))
     # Windows that hold a word without postings can't occur.
     size = F.least(F.lit(width), F.size("words"))
     windows = (items.select("phrase", size.alias("size"), F.explode(F.sequence(F.lit(0), F.size("words") - size)).alias("start"))
                .withColumn("place", F.explode(F.sequence(F.col("start"), F.col("start") + F.col("size") - 1))))
-    ranked = (windows.join(terms.join(found, "word"), ["phrase", "place"]).groupBy("phrase", "start", "size")
+    ranked = (windows.join(terms.join(_postings(index, terms), "word"), ["phrase", "place"]).groupBy("phrase", "start", "size")
               .agg(F.sort_array(F.collect_list(F.struct("postings", "place", "word"))).alias("by_rarity")).where(F.size("by_rarity") == F.col("size")))
-    chosen = (ranked.select("phrase", F.posexplode(F.slice("by_rarity", 1, 2)).alias("rank", "term"),
-                            F.when(F.size("by_rarity") == 1, 1).otherwise(2).alias("lists"))
-              .select("phrase", "rank", "term.place", "term.word", "lists")
-              .groupBy("phrase", "place", "word").agg(F.expr("bit_or(shiftleft(1, rank))").alias("ranks"), F.min("lists").alias("lists")))
+    # Windows with the same two words at the same places are looked up once.
+    chosen = (ranked.select("phrase", F.slice("by_rarity", 1, 2).alias("terms")).distinct()
+              .select("phrase", F.transform("terms", lambda t: t["place"]).alias("places"), F.explode("terms").alias("term"))
+              .select("phrase", F.element_at("places", 1).alias("rarest"), F.element_at("places", -1).alias("second"), "term.place", "term.word"))
     chosen = _stored(chosen, "decontaminate-terms")
-    meeting = (index.join(chosen, "word").groupBy("k1", "k2", "phrase", (F.col("at") - F.col("place")).alias("shift"))
-               .agg(F.bit_or("ranks").alias("ranks"), F.min("lists").alias("lists"))
-               .where((F.col("ranks") == 3) | (F.col("lists") == 1)).select("k1", "k2", "phrase", "shift"))
+    # Copies of a text share their key, so places are compared, not counted.
+    meeting = (index.join(chosen, "word").groupBy("k1", "k2", "phrase", "rarest", "second", (F.col("at") - F.col("place")).alias("shift"))
+               .agg(F.min("place").alias("low"), F.max("place").alias("high"))
+               .where((F.col("low") < F.col("high")) | (F.col("rarest") == F.col("second"))).select("k1", "k2", "phrase", "shift").distinct())
     meeting = _stored(meeting, "decontaminate-candidates")
     held = texts.select(*text_key(F.col(text_col)), F.col(text_col).alias("text")).join(meeting.select("k1", "k2").distinct(), ["k1", "k2"], "left_semi")
     held = held.dropDuplicates(["k1", "k2"]).select("k1", "k2", split_words(F.col("text")).alias("own"))
@@ -79,6 +89,35 @@ def find_phrases(spark: SparkSession, index_path: str, texts: DataFrame, phrases
             .select("k1", "k2", "item", (F.col("shift") + F.col("at")).alias("start"), "size").distinct())
 
 
+def find_close_terms(spark: SparkSession, index_path: str, phrases: DataFrame, terms: int = 4, within: int = 20,
+                     item_col: str = "item_id", phrase_col: str = "text") -> DataFrame:
+    """Places where a phrase's rarest words stand close together, in any order and with other words between them.
+
+    Looks for the ``terms`` different words of each phrase that have the fewest
+    postings (ties: the smallest word first).  Returns ``(k1, k2, item, start, size)``: at ``start`` stands one
+    of them, and the ``size`` words from there, ``within`` at most, are the fewest
+    that hold all.  Phrases of which the index holds fewer different words give no rows.
+    Texts are known by their ``text_key``.
+    """
+    index = spark.read.parquet(index_path)
+    words = _items(phrases, item_col, phrase_col).select("item", F.explode("words").alias("word")).distinct()
+    rarest = (words.join(_postings(index, words), "word").groupBy("item").agg(F.sort_array(F.collect_list(F.struct("postings", "word"))).alias("by_rarity"))
+              .where(F.size("by_rarity") >= terms).select("item", F.explode(F.slice("by_rarity", 1, terms)["word"]).alias("word")))
+    rarest = _stored(rarest, "decontaminate-terms")
+    # Each stretch of ``within`` words lies in its first word's block and the next one, so no text is gathered whole.
+    block = F.floor(F.col("at") / within)
+    near = (index.join(rarest, "word").withColumn("block", F.explode(F.array(block - 1, block)))
+            .groupBy("k1", "k2", "item", "block").agg(F.sort_array(F.collect_set(F.struct("at", "word"))).alias("places"), F.count_distinct("word").alias("held"))
+            .where(F.col("held") == terms))
+    own = F.filter("places", lambda p: F.floor(p["at"] / within) == F.col("block"))
+    follow = F.filter("places", lambda p: (p["at"] >= F.col("start")) & (p["at"] < F.col("start") + within))
+    # The last of the words' first places ends the stretch.
+    first = F.transform(F.array_distinct(F.col("follow")["word"]), lambda w: F.filter("follow", lambda p: p["word"] == w)[0]["at"])
+    return (near.select("k1", "k2", "item", "places", F.explode(own["at"]).alias("start")).withColumn("follow", follow)
+            .select("k1", "k2", "item", "start", first.alias("first")).where(F.size("first") == terms)
+            .select("k1", "k2", "item", "start", (F.array_max("first") - F.col("start") + 1).alias("size")))
+
+
 def contamination(documents: DataFrame, benchmark: DataFrame, width: int = 10, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", phrase_col: str = "text") -> DataFrame:
     """How much of each document stands in benchmark items.

@@ -181,3 +181,34 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         documents, "part int, shard int, id long, at long, n_tokens long, ids_crc32 long")
     return (found.join(starts, ["part", "shard"])
             .select(F.col("id").alias("doc_id"), (F.col("first") + F.col("at")).alias("start"), "n_tokens", "ids_crc32"))
+
+
+def count_in_token_files(spark: SparkSession, path: str, tokens: list[int]) -> DataFrame:
+    """``(token, n)``: how often each of the given ids stands in the stored files; no text is decoded.
+
+    An id that doesn't occur counts 0; without stored documents there are no rows.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data in batch["matrix"]:
+                matrix = WaveletMatrix.from_bytes(data.as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.int64()), pa.array([matrix.count(t) for t in tokens], pa.int64())], ["token", "n"])
+
+    return (spark.read.parquet(path).select("matrix").mapInArrow(counted, "token long, n long")
+            .groupBy("token").agg(F.sum("n").alias("n")))
+
+
+def find_in_token_files(spark: SparkSession, path: str, tokens: list[int]) -> DataFrame:
+    """``(doc_id, token, at)``: every place of the given ids, counted from 0 within each document; no text is decoded."""
+    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                matrix = WaveletMatrix.from_bytes(batch["matrix"][row].as_py())
+                ends = np.cumsum(batch["sizes"][row].values.to_numpy())
+                for token in tokens:
+                    at = matrix.positions(token)
+                    doc = np.searchsorted(ends, at, "right")
+                    yield pa.RecordBatch.from_arrays([batch["ids"][row].values.take(pa.array(doc)), pa.array(np.full(len(at), token, np.int64)),
+                                                      pa.array(at - np.r_[0, ends][doc], pa.int64())], ["doc_id", "token", "at"])
+
+    return spark.read.parquet(path).select("ids", "sizes", "matrix").mapInArrow(located, "doc_id long, token long, at long")

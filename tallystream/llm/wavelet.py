@@ -1,4 +1,4 @@
-"""A wavelet matrix: a token sequence as bit-planes with rank counts, readable in place."""
+"""A wavelet matrix: a token sequence as bit-planes, with rank counts made when it is read."""
 
 from __future__ import annotations
 
@@ -93,14 +93,25 @@ class WaveletMatrix:
         low, high = self._range(token, start, self.size if stop is None else stop)
         return int(high - low)
 
+    def _select(self, level: int, bit: int, nth: np.ndarray) -> np.ndarray:
+        """Where the ones (zeros) with the given numbers stand; only blocks that hold them are unpacked."""
+        before = self.ones[level] if bit else np.arange(len(self.ones[level])) * BLOCK - self.ones[level]
+        used, own = np.unique(np.searchsorted(before, nth, "right") - 1, return_inverse=True)
+        at = used[:, None] * (BLOCK // 8) + np.arange(BLOCK // 8)
+        plane = self.planes[level]
+        held = np.where(at < len(plane), plane[np.minimum(at, len(plane) - 1)], 0).astype(np.uint8)
+        block, place = np.nonzero(np.unpackbits(held, axis=1) == bit)
+        first = np.searchsorted(block, np.arange(len(used)))
+        return used[own] * BLOCK + place[first[own] + nth - before[used[own]]]
+
     def positions(self, token: int) -> np.ndarray:
-        """All positions of the token, found from the last level upwards."""
+        """All positions of the token in ascending order, found from the last level upwards."""
         at = np.arange(*self._range(token, 0, self.size))
         for level in range(len(self.planes) - 1, -1, -1):
+            if not len(at):
+                break
             bit = token >> (len(self.planes) - 1 - level) & 1
-            # Select: the k-th one (zero) of this plane.
-            held = np.unpackbits(self.planes[level], count=self.size)
-            at = np.flatnonzero(held == bit)[at - (self.zeros[level] if bit else 0)]
+            at = self._select(level, bit, at - (self.zeros[level] if bit else 0))
         return at
 
     def decode(self) -> np.ndarray:

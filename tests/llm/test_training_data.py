@@ -13,16 +13,17 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallystream.llm import repeats
 from tallystream.llm.components import components
-from tallystream.llm.decontaminate import contamination
+from tallystream.llm.decontaminate import contamination, find_close_terms, text_key, write_index
 from tallystream.llm.embeddings import near_vectors
 from tallystream.llm.grouping import suffix_array
 from tallystream.llm.hyperminhash import near_documents
 from tallystream.llm.mixing import mix_sources
 from tallystream.llm.paragraphs import repeated_paragraphs
-from tallystream.llm.tokenfiles import Encoder, read_token_files, write_token_files
+from tallystream.llm.tokenfiles import Encoder, count_in_token_files, find_in_token_files, read_token_files, write_token_files
 from tallystream.llm.toxicity import fit, score_texts
 from tallystream.llm.unigram import PieceTrie, count_tokens
 from tallystream.llm.urls import judge_urls
@@ -130,6 +131,36 @@ def test_contamination(spark, docs, rows, nothing):
     assert contamination(nothing, benchmark).count() == 0
 
 
+def test_close_terms(spark, docs, rows, nothing):
+    items = [("a", rows[5][1]), ("b", " ".join(rows[9][1].split()[:4])), ("c", "one"), ("d", None), ("e", "w1 w2 w3"), (None, rows[7][1])]
+    own = {k: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower()) for k, t, *_ in rows}
+    postings = {}
+    for words in own.values():
+        for w in words:
+            postings[w] = postings.get(w, 0) + 1
+    want = set()
+    for item, phrase in items:
+        held = sorted((postings[w], w) for w in set((phrase or "").lower().split()) if w in postings)
+        if item is None or len(held) < 3:
+            continue
+        rarest = {w for _, w in held[:3]}
+        for k, words in own.items():
+            for start, word in enumerate(words):
+                size = next((n for n in range(1, 16) if rarest <= set(words[start:start + n])), 0)
+                if word in rarest and size:
+                    want.add((k, item, start, size))
+    path = fresh_dir(spark, "close-terms")
+    write_index(docs, path)
+    phrases = spark.createDataFrame(items, "item_id string, text string")
+    found = find_close_terms(spark, path, phrases, terms=3, within=15)
+    named = docs.select("doc_id", *(c.alias(n) for c, n in zip(text_key(F.col("text")), ("a", "b")))).join(found, (F.col("a") == found["k1"]) & (F.col("b") == found["k2"]))
+    rows_found = [tuple(r) for r in named.select("doc_id", "item", "start", "size").collect()]
+    assert want and len(rows_found) == len(want) and set(rows_found) == want
+    empty = fresh_dir(spark, "close-terms")
+    write_index(nothing, empty)
+    assert find_close_terms(spark, empty, phrases).count() == 0
+
+
 @pytest.mark.parametrize("group", [1500, 1])
 def test_remove_repeats(spark, docs, rows, nothing, monkeypatch, group):
     monkeypatch.setattr(repeats, "GROUP", group)
@@ -226,6 +257,12 @@ def test_token_files(spark, docs, rows):
         want.append((k, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         start += len(ids)
     assert sorted(map(tuple, read_token_files(spark, path).collect()), key=lambda r: r[1]) == want
+    stored = {k: tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for k, t, *_ in rows}
+    sought = [0, stored[5][3], stored[9][1], 49_999]
+    places = {(k, token, at) for k, ids in stored.items() for token in sought for at, other in enumerate(ids) if other == token}
+    located = [tuple(r) for r in find_in_token_files(spark, path, sought).collect()]
+    assert len(located) == len(places) and set(located) == places
+    assert {r.token: r.n for r in count_in_token_files(spark, path, sought).collect()} == {t: sum(p[1] == t for p in places) for t in sought}
     encoder, rng = Encoder(open(file, encoding="utf-8").read()), random.Random(1)
     odd = ["a", "B", " ", "  ", "\n", "é", "²", "Ⅷ", "\x1c", "\x85", "\xa0", "\u3000", "'s", "_", "9", "文", "<|endoftext|>", "😀", "\x00", "'"]
     for _ in range(2000):
