@@ -26,7 +26,8 @@ def text_key(text: Column) -> list[Column]:
 
 def write_index(documents: DataFrame, path: str, text_col: str = "text") -> None:
     """Store the postings ``(word, k1, k2, at)`` of every word of every text."""
-    (documents.select(*text_key(F.col(text_col)), F.posexplode(split_words(F.col(text_col))).alias("at", "word"))
+    # Keys first: beside the explode they would be worked out anew for each word.
+    (documents.select(*text_key(F.col(text_col)), split_words(F.col(text_col)).alias("words")).select("k1", "k2", F.posexplode("words").alias("at", "word"))
      .where("word != ''").write.option("compression", "zstd").parquet(path))
 
 
