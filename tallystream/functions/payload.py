@@ -27,14 +27,18 @@ def with_parsed(df: DataFrame, value: str = "value", name: str = "_parsed") -> D
     name may repeat in an object; the last one counts, which is a setting of
     the session.  Each parsed value leaves a one-element array: later
     columns and filters then read the result, where the optimizer would
-    otherwise write the parser into each of them.
+    otherwise write the parser into each of them.  The value is a plain column
+    before it is unpacked, since only so does Spark's size estimate grow by it.
+    Otherwise what is selected later looks some forty times smaller than it is,
+    and a join would broadcast millions of rows.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     kept = [F.col(f"`{c}`") for c in df.columns if c != name]
     text = F.concat(F.lit("["), F.col(value), F.lit(',"end-of-value"]'))
-    wrapped = df.select(*kept, F.explode(F.array(F.try_parse_json(text))).alias("_wrapped"))
+    wrapped = df.select(*kept, F.try_parse_json(text).alias("_wrapped")).select(*kept, F.explode(F.array("_wrapped")).alias("_wrapped"))
     alone = (F.try_variant_get("_wrapped", "$[1]", "string") == "end-of-value") & F.try_variant_get("_wrapped", "$[2]", "variant").isNull()
-    return wrapped.select(*kept, F.explode(F.array(F.when(alone, F.try_variant_get("_wrapped", "$[0]", "variant")))).alias(name))
+    value = F.when(alone, F.try_variant_get("_wrapped", "$[0]", "variant"))
+    return wrapped.select(*kept, value.alias(name)).select(*kept, F.explode(F.array(F.col(name))).alias(name))
 
 
 def value_kind(value: Column | str, parsed: Column | str) -> Column:

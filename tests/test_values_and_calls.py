@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import models as M
 from tallystream.functions import payload
 from tallystream.operators.errors import apply_function
+from tallystream.operators.records import with_payload
 from tallystream.plans import window_jobs
 from tallystream.streaming.counter import cycling_counter_restarts
 from tallystream.plans.store_jobs import cycling_counter
@@ -23,6 +24,18 @@ def test_only_whole_json_values_parse(spark):
     assert found == {v: v in good for v in good + bad}
 
 
+def test_parsing_keeps_size_estimates(spark):
+    """Columns selected after parsing must not look smaller than without it, or joins broadcast large tables."""
+    rows = spark.range(1000).select((F.col("id") % 9).cast("int").alias("partition"), F.col("id").alias("offset"), F.lit("k").alias("key"),
+                                    F.format_string('{"category":"%d"}', "id").alias("value"))
+
+    def estimate(df):
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+    place = ["partition", "offset"]
+    assert estimate(with_payload(rows).select(*place, "category")) >= estimate(rows.select(*place)) * 0.9
+
+
 def test_apply_function_keeps_results_and_failures(spark):
     def call(key, value):
         if value == "soft":
