@@ -24,7 +24,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from tallystream.functions import payload as P
 from tallystream.session import fresh_dir
 from tallystream.sources.log import read_table
-from tallystream.streaming.jobs import stage_topic, topic_stream
+from tallystream.streaming.jobs import BATCH_ROWS, stage_topic, topic_stream
 
 # Workers receive these functions and classes by value, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,9 +70,9 @@ class CyclingCounterProcessor(StatefulProcessor):
         pass
 
 
-def counter_stream(spark: SparkSession, topic_dir: str, fail_in: int | None = None) -> DataFrame:
+def counter_stream(spark: SparkSession, topic_dir: str, fail_in: int | None = None, files_per_trigger: int = 1) -> DataFrame:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    s = topic_stream(spark, topic_dir).select("partition", "offset", "key", "value")
+    s = topic_stream(spark, topic_dir, files_per_trigger).select("partition", "offset", "key", "value")
     return s.groupBy("partition").transformWithStateInPandas(
         statefulProcessor=CyclingCounterProcessor(fail_in=fail_in),
         outputStructType=OUT_DDL, outputMode="Append", timeMode="None")
@@ -91,7 +91,8 @@ def emissions(folded: DataFrame) -> DataFrame:
         F.when(tag, F.col("n").cast("string")).alias("counter"))
 
 
-def run_counter_with_restarts(spark: SparkSession, topic_dir: str, root: str, fail_in: Sequence[int] = (0, 1, 2)) -> DataFrame:
+def run_counter_with_restarts(spark: SparkSession, topic_dir: str, root: str, fail_in: Sequence[int] = (0, 1, 2),
+                              files_per_trigger: int = 1) -> DataFrame:
     """Run the counter to the end of the topic, restarting it after each planned failure.
 
     There is one run for each partition in ``fail_in``, which fails at the first
@@ -99,7 +100,7 @@ def run_counter_with_restarts(spark: SparkSession, topic_dir: str, root: str, fa
     other failure is raised.
     """
     for partition in (*fail_in, None):
-        query = (counter_stream(spark, topic_dir, partition).writeStream.format("parquet")
+        query = (counter_stream(spark, topic_dir, partition, files_per_trigger).writeStream.format("parquet")
                  .option("path", f"{root}/out").option("checkpointLocation", f"{root}/_checkpoint")
                  .outputMode("append").trigger(availableNow=True).start())
         try:
@@ -113,6 +114,7 @@ def run_counter_with_restarts(spark: SparkSession, topic_dir: str, root: str, fa
 def cycling_counter_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter job as a stream that fails at drop points and restarts from its checkpoint."""
     root = fresh_dir(spark, "counter-restarts")
-    stage_topic(read_table(spark, data_dir, "records").dropDuplicates(["partition", "offset"]), f"{root}/topic")
-    return emissions(run_counter_with_restarts(spark, f"{root}/topic", root))
+    records = read_table(spark, data_dir, "records").dropDuplicates(["partition", "offset"])
+    files = stage_topic(records, f"{root}/topic", most=BATCH_ROWS)
+    return emissions(run_counter_with_restarts(spark, f"{root}/topic", root, files_per_trigger=files))
 

@@ -10,6 +10,8 @@ about restarts) and return what readers see afterwards.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryException
@@ -21,24 +23,44 @@ from tallystream.session import fresh_dir
 from tallystream.sources.log import RECORD_DDL, epoch_ms, read_table
 from tallystream.streaming.storage import BatchLog, exists, write_marker
 
+#: How many records a micro-batch holds at most where a Python task keeps its part of one in memory.
+BATCH_ROWS = 3_000_000
+
 # ---- topic folders -------------------------------------------------------------
 
-def stage_topic(records: DataFrame, topic_dir: str, files: int = 6) -> int:
-    """Append records to a topic folder as ``files`` arrival-ordered slices.
+def stage_topic(records: DataFrame, topic_dir: str, slices: int = 6, most: int | None = None, file_rows: int = 250_000) -> int:
+    """Append records to a topic folder in arrival-ordered slices.
 
     Each slice is its own write, so the file source (which takes the oldest
-    files first) replays the topic in arrival order.  Returns the number of
-    slices written.
+    files first) replays the topic in arrival order.  A slice holds as many files
+    of some ``file_rows`` records as the log's size asks for, the same number in
+    each; a stream has to take that many per trigger, which is what is returned.
+    With ``most``, there are more slices rather than ones of more records than that.
     """
+    spark = records.sparkSession
     r = records.withColumn("_r", epoch_ms("received_at"))
-    lo, hi = r.agg(F.min("_r"), F.max("_r")).first()
+    lo, hi, n = r.agg(F.min("_r"), F.max("_r"), F.count("*")).first()
     if lo is None:
-        return 0
-    width = (hi - lo) // files + 1
-    for i in range(files):
-        part = r.where((F.col("_r") >= lo + i * width) & (F.col("_r") < lo + (i + 1) * width)).drop("_r")
-        part.sortWithinPartitions("received_at", "partition", "offset").coalesce(1) \
-            .write.mode("append").parquet(topic_dir)
+        return 1
+    if most:
+        slices = max(slices, math.ceil(n / most))
+    files = max(1, n // (slices * file_rows))
+    if files == 1:
+        width = (hi - lo) // slices + 1
+        ends = [lo + i * width for i in range(1, slices)]
+    else:
+        # Slices of like size, as each must fill all its files.
+        shares = [i / slices for i in range(1, slices)]
+        ends = sorted({int(x) for x in r.approxQuantile("_r", shares, 1 / (50 * slices))} - {lo})
+    # Cut once, so that no slice reads the others' records.
+    cut = fresh_dir(spark, "topic-slices")
+    r.withColumn("_slice", sum((F.col("_r") >= end).cast("int") for end in ends) if ends else F.lit(0)).drop("_r") \
+        .write.partitionBy("_slice").parquet(cut)
+    for i in range(len(ends) + 1):
+        if exists(spark, f"{cut}/_slice={i}"):
+            part = spark.read.schema(records.schema).parquet(f"{cut}/_slice={i}")
+            part = part.coalesce(1) if files == 1 else part.repartition(files)
+            part.sortWithinPartitions("received_at", "partition", "offset").write.mode("append").parquet(topic_dir)
     return files
 
 
@@ -62,8 +84,8 @@ def stream_watermark_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     count.  With one record per batch on ordered input the two agree.
     """
     root = fresh_dir(spark, "watermark-counts")
-    stage_topic(read_table(spark, data_dir, "records"), f"{root}/topic")
-    s = with_payload(topic_stream(spark, f"{root}/topic")).where(F.col("category_type") == "string")
+    files = stage_topic(read_table(spark, data_dir, "records"), f"{root}/topic")
+    s = with_payload(topic_stream(spark, f"{root}/topic", files)).where(F.col("category_type") == "string")
     counts = (
         s.withWatermark("timestamp", "0 seconds")
         .groupBy(F.window("timestamp", "4 seconds").alias("w"), "category")
@@ -121,11 +143,12 @@ class RoutingBatches:
 
 
 def run_resumable_routing(spark: SparkSession, topic_dir: str, root: str, replies: DataFrame, closure: DataFrame,
-                          crash_between_writes: set[int] = frozenset(), max_restarts: int = 5) -> RoutingBatches:
+                          crash_between_writes: set[int] = frozenset(), max_restarts: int = 5,
+                          files_per_trigger: int = 1) -> RoutingBatches:
     handler = RoutingBatches(spark, root, replies, closure, crash_between_writes)
     for _ in range(max_restarts + 1):
         try:
-            _run_available(topic_stream(spark, topic_dir).writeStream.foreachBatch(handler)
+            _run_available(topic_stream(spark, topic_dir, files_per_trigger).writeStream.foreachBatch(handler)
                            .option("checkpointLocation", f"{root}/_checkpoint"))
             return handler
         except StreamingQueryException:
@@ -136,10 +159,10 @@ def run_resumable_routing(spark: SparkSession, topic_dir: str, root: str, replie
 def resumable_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routing job as a restartable stream, with a crash between the writes of batch 1."""
     root = fresh_dir(spark, "resumable-routing")
-    stage_topic(read_table(spark, data_dir, "records"), f"{root}/topic")
+    files = stage_topic(read_table(spark, data_dir, "records"), f"{root}/topic")
     closure = E.class_closure(spark, read_table(spark, data_dir, "error_classes"))
     handler = run_resumable_routing(spark, f"{root}/topic", root, read_table(spark, data_dir, "replies"), closure,
-                                    crash_between_writes={1})
+                                    crash_between_writes={1}, files_per_trigger=files)
     return handler.committed_rows()
 
 
@@ -148,7 +171,7 @@ def resumable_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cluster_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters per trigger: each micro-batch's records grouped by category, members tagged."""
     root = fresh_dir(spark, "cluster-triggers")
-    stage_topic(read_table(spark, data_dir, "records"), f"{root}/topic")
+    files = stage_topic(read_table(spark, data_dir, "records"), f"{root}/topic")
     log = BatchLog(spark, root)
 
     def per_batch(batch_df: DataFrame, batch_id: int) -> None:
@@ -159,6 +182,6 @@ def stream_cluster_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
         log.write("clusters", batch_id, clusters(m, "trigger"))
         log.commit(batch_id)
 
-    _run_available(topic_stream(spark, f"{root}/topic").writeStream.foreachBatch(per_batch)
+    _run_available(topic_stream(spark, f"{root}/topic", files).writeStream.foreachBatch(per_batch)
                    .option("checkpointLocation", f"{root}/_checkpoint"))
     return log.read("clusters", "trigger int, category string, n bigint, members array<string>").drop("batch_id")

@@ -70,11 +70,11 @@ def punctuated_counts(stream: DataFrame, interval_ms: int = 5000) -> DataFrame:
         outputMode="Append", timeMode="ProcessingTime")
 
 
-def run_punctuator(spark: SparkSession, topic_dir: str, root: str, interval_ms: int = 5000) -> DataFrame:
+def run_punctuator(spark: SparkSession, topic_dir: str, root: str, interval_ms: int = 5000, files_per_trigger: int = 2) -> DataFrame:
     """Run until all rows of the topic are read and their last timers have fired, however long that takes."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     wanted = spark.read.parquet(topic_dir).count()
-    q = (punctuated_counts(topic_stream(spark, topic_dir, files_per_trigger=2), interval_ms)
+    q = (punctuated_counts(topic_stream(spark, topic_dir, files_per_trigger), interval_ms)
          .writeStream.format("parquet").option("path", f"{root}/out")
          .option("checkpointLocation", f"{root}/_checkpoint").outputMode("append")
          .trigger(processingTime="1 second").start())
@@ -94,5 +94,5 @@ def run_punctuator(spark: SparkSession, topic_dir: str, root: str, interval_ms:
 def punctuator_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-category counts flushed every 5 s of wall-clock time while the topic is consumed."""
     root = fresh_dir(spark, "punctuator")
-    stage_topic(read_table(spark, data_dir, "records"), f"{root}/topic")
-    return run_punctuator(spark, f"{root}/topic", root)
+    files = stage_topic(read_table(spark, data_dir, "records"), f"{root}/topic")
+    return run_punctuator(spark, f"{root}/topic", root, files_per_trigger=2 * files)

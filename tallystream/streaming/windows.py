@@ -24,7 +24,7 @@ from tallystream.session import exists, fresh_dir
 from tallystream.sources import stored
 from tallystream.sources.log import read_table
 from tallystream.sources.sinks import write_table
-from tallystream.streaming.jobs import stage_topic, topic_stream
+from tallystream.streaming.jobs import BATCH_ROWS, stage_topic, topic_stream
 
 # Workers receive these functions and classes by value, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -113,7 +113,7 @@ def run_restarting(start: Callable[[], StreamingQuery], every_s: float = RESTART
 
 # ---- counts that change ------------------------------------------------------------------
 
-def run_window_updates(spark: SparkSession, topic_dir: str, root: str) -> DataFrame:
+def run_window_updates(spark: SparkSession, topic_dir: str, root: str, files_per_trigger: int = 1) -> DataFrame:
     """Upsert each micro-batch's new counts into a stored table, and return the table's rows.
 
     The table's buckets are cut by hour, so that an upsert rewrites recent ones only.
@@ -131,7 +131,7 @@ def run_window_updates(spark: SparkSession, topic_dir: str, root: str) -> DataFr
         stored.replace_buckets(updates.sparkSession, table, touched, lambda old: old.join(rows, keys, "left_anti").unionByName(rows))
         rows.unpersist()
 
-    (window_stream(topic_stream(spark, topic_dir)).writeStream.foreachBatch(upsert).outputMode("update")
+    (window_stream(topic_stream(spark, topic_dir, files_per_trigger)).writeStream.foreachBatch(upsert).outputMode("update")
      .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start().awaitTermination())
     window = F.from_json("key", "category string, window_start_ms bigint, window_end_ms bigint")
     return stored.read_store(spark, table).select(window.alias("w"), F.col("value").cast("bigint").alias("n")).select("w.*", "n")
@@ -140,20 +140,21 @@ def run_window_updates(spark: SparkSession, topic_dir: str, root: str) -> DataFr
 def stream_window_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming 4 s window counts in update mode with the exact lateness rule; the final table."""
     root = fresh_dir(spark, "window-updates")
-    stage_topic(read_table(spark, data_dir, "records"), f"{root}/topic")
-    return run_window_updates(spark, f"{root}/topic", root)
+    files = stage_topic(read_table(spark, data_dir, "records"), f"{root}/topic", most=BATCH_ROWS)
+    return run_window_updates(spark, f"{root}/topic", root, files)
 
 
 # ---- counts held back until a time limit --------------------------------------------------
 
-def run_suppressed_windows(spark: SparkSession, topic_dir: str, root: str, restart_s: float = RESTART_S) -> int:
+def run_suppressed_windows(spark: SparkSession, topic_dir: str, root: str, restart_s: float = RESTART_S,
+                           files_per_trigger: int = 1) -> int:
     """Append each window once to ``root/emitted``, when its time limit has passed in stream time.
 
     The stream is restarted from its checkpoint every ``restart_s`` seconds until it has read the
     topic.  Windows that :func:`drain_held_windows` handed over aren't emitted again.  Returns the number of runs.
     """
     def start() -> StreamingQuery:
-        counts = window_stream(topic_stream(spark, topic_dir), LIMIT_MS)
+        counts = window_stream(topic_stream(spark, topic_dir, files_per_trigger), LIMIT_MS)
         if exists(spark, f"{root}/drained"):
             drained = spark.read.parquet(f"{root}/drained").select("category", "window_start_ms")
             counts = counts.join(drained, ["category", "window_start_ms"], "left_anti")
@@ -170,8 +171,8 @@ def emitted_windows(spark: SparkSession, root: str) -> DataFrame:
 def window_counts_restartable(spark: SparkSession, data_dir: str, restart_s: float = RESTART_S) -> DataFrame:
     """The suppressed window job as a stream that restarts on a timer: every emitted window, once."""
     root = fresh_dir(spark, "suppressed-restarts")
-    stage_topic(read_table(spark, data_dir, "records"), f"{root}/topic")
-    run_suppressed_windows(spark, f"{root}/topic", root, restart_s)
+    files = stage_topic(read_table(spark, data_dir, "records"), f"{root}/topic", most=BATCH_ROWS)
+    run_suppressed_windows(spark, f"{root}/topic", root, restart_s, files)
     return emitted_windows(spark, root)
 
 
@@ -196,6 +197,6 @@ def drain_held_windows(spark: SparkSession, root: str) -> DataFrame:
 def stopped_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts that suppression still held back when the window stream stopped."""
     root = fresh_dir(spark, "stopped-windows")
-    stage_topic(read_table(spark, data_dir, "records"), f"{root}/topic")
-    run_suppressed_windows(spark, f"{root}/topic", root)
+    files = stage_topic(read_table(spark, data_dir, "records"), f"{root}/topic", most=BATCH_ROWS)
+    run_suppressed_windows(spark, f"{root}/topic", root, files_per_trigger=files)
     return drain_held_windows(spark, root).select("category", "window_start_ms", "n", "due_ms")

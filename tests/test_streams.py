@@ -84,6 +84,25 @@ def test_held_windows_are_handed_over_once(spark, small, tmp_path):
     assert first and last and len(every) == len(set(every)) and set(every) == rows(accepted, key)
 
 
+def test_large_topics_are_cut_into_slices_of_many_files(spark, small, tmp_path):
+    """No task reads a whole slice, and the files of each slice arrive before those of the next."""
+    records, topic = read_table(spark, small, "records"), str(tmp_path / "topic")
+    n = records.count()
+    files = S.stage_topic(records, topic, 2, most=n // 4, file_rows=n // 16)
+    written = sorted((os.path.join(topic, f) for f in os.listdir(topic) if f.endswith(".parquet")), key=os.path.getmtime)
+    assert files == 3 and len(written) % files == 0 and len(written) >= 4 * files
+    last = 0
+    for at in range(0, len(written), files):
+        sizes = [spark.read.parquet(f).count() for f in written[at: at + files]]
+        low, high = spark.read.parquet(*written[at: at + files]).agg(F.min(F.unix_millis("received_at")), F.max(F.unix_millis("received_at"))).first()
+        assert low > last and min(sizes) > 0 and max(sizes) < n // 8
+        last = high
+    assert spark.read.parquet(topic).exceptAll(records).isEmpty() and spark.read.parquet(topic).count() == n
+    batch = window_jobs.drop_late(spark, small).groupBy("category", "window_start_ms").agg(F.count("*").alias("n"))
+    cols = ["category", "window_start_ms", "n"]
+    assert rows(windows.run_window_updates(spark, topic, str(tmp_path), files), cols) == rows(batch, cols)
+
+
 def test_windows_held_at_the_end(spark, data_dir):
     counts = M.drop_late(M.load(data_dir, "records"))
     emitted = {r[:2] for r in M.suppressed_window_counts(M.load(data_dir, "records"))}
