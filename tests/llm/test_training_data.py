@@ -316,6 +316,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in odd)
 
 
+def test_toxicity_learns_from_all_texts(spark):
+    """A word of five texts counts, however many texts are labelled; ``grr`` is a stand-in for insults."""
+    table = spark.range(6100).selectExpr("id AS doc_id", "concat('plain', id % 1200, ' text', if(id >= 6000, ' grr', '')) AS text",
+                                         "'en' AS lang", "int(id >= 6000) AS toxic")
+    one, other = (fit(table.repartition(n)).model for n in (1, 5))
+    assert len(one.words) > 1000
+    assert one.shift == other.shift and (one.weight == other.weight).all()
+
+
 def test_token_counts(docs, rows, nothing):
     scores = {"▁": -3.0, "▁w": -2.0, "w": -4.0, "1": -2.5, "12": -2.2, "▁w1": -3.1, "23": -3.0, "3": -3.2}
 
