@@ -245,6 +245,15 @@ def test_wavelet_matrix():
         assert (matrix.positions(token) == np.flatnonzero(tokens == token)).all()
 
 
+def test_encoder_keeps_only_what_comes_again():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    first = encoder.encode("one two three two four")
+    assert set(encoder) == {"two"}
+    assert encoder.encode("one two three two four") == first
+    assert set(encoder) == {"two", "three", "four"}
+
+
 def test_token_files(spark, docs, rows):
     from tokenizers import Tokenizer
 
