@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tallystream.functions import payload
 from tallystream.operators.errors import apply_function
 from tallystream.operators.records import with_payload
 from tallystream.plans import window_jobs
+from tallystream.session import _CLEANUP, materialize
 from tallystream.streaming.counter import cycling_counter_restarts
 from tallystream.plans.store_jobs import cycling_counter
 
@@ -66,3 +68,15 @@ def test_key_counts_are_exact(spark):
             keys.setdefault((record["category"], record["t_ms"] // 60_000 * 60_000), set()).add(record["key"])
     counts = window_jobs.approx_keys_per_window(spark, folder).collect()
     assert {(r.category, r.window_start_ms): r.keys_est for r in counts} == {k: len(v) for k, v in keys.items()}
+
+
+def test_materialize_deletes_what_it_shuffled(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = spark.range(50_000).repartition(7, "id")
+    before, setting = disk.getAllFiles().size(), spark.conf.get(_CLEANUP)
+    stored = materialize(shuffled)
+    end = time.monotonic() + 20
+    while disk.getAllFiles().size() > before and time.monotonic() < end:  # files are deleted in the background
+        time.sleep(0.1)
+    assert disk.getAllFiles().size() <= before
+    assert stored.count() == shuffled.count() == 50_000 and spark.conf.get(_CLEANUP) == setting
