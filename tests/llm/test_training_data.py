@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallystream.llm import repeats
+from tallystream.llm import paragraphs, repeats
 from tallystream.llm.components import components
 from tallystream.llm.decontaminate import contamination, find_close_terms, text_key, write_index
 from tallystream.llm.embeddings import near_vectors
@@ -28,7 +28,7 @@ from tallystream.llm.toxicity import fit, score_texts
 from tallystream.llm.unigram import PieceTrie, count_tokens
 from tallystream.llm.urls import judge_urls
 from tallystream.llm.wavelet import WaveletMatrix
-from tallystream.session import fresh_dir
+from tallystream.session import fresh_dir, materialize
 
 WORDS = [f"w{k}" for k in range(400)]
 SCHEMA = "doc_id long, text string, source string, lang string, id string, k1 long"
@@ -225,6 +225,16 @@ def test_repeated_lines_and_whole_spans(spark):
     assert max(r.start for r in found if r.doc_id == 3) > 200
 
 
+def test_texts_are_stored_for_compared_paragraphs_only(spark, monkeypatch):
+    """Exact copies need no comparison; stored with all their surroundings, they would fill the disks."""
+    stored = []
+    monkeypatch.setattr(paragraphs, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    table = [(k, f"{' '.join(f'line{k % 50}x{i}' for i in range(9))}\n{' '.join(f'own{k}x{i}' for i in range(9))}") for k in range(100)]
+    assert repeated_paragraphs(spark.createDataFrame(table, "doc_id long, text string")).count() == 50
+    assert [df.count() for df in stored if "text" in df.columns] == [0]
+    assert [df.count() for df in stored if "before" in df.columns] == [50]
+
+
 def test_nearly_equal_paragraphs_are_found(spark):
     rng = random.Random(9)
     table = []
