@@ -71,17 +71,21 @@ class WindowCounts(StatefulProcessor):
         self.clock.update((now,))
         start = time // self.size * self.size
         accepted = batch.assign(start=start)[start + self.size + self.grace > clock]
+        found = accepted.groupby(["category", "start"], sort=False)["t_ms"].agg(["count", "first"])
         held = {k: v for k, v in self.windows.iterator()}
-        changed = {}
-        for (category, start), own in accepted.groupby(["category", "start"], sort=False)["t_ms"]:
-            n, first = held.get((category, start), (0, int(own.iloc[0])))
-            changed[category, int(start)] = (n + len(own), first)
+        stored, changed = set(held), {}
+        for (category, start), own, first in zip(found.index, found["count"].tolist(), found["first"].tolist()):
+            n, first = held.get((category, start), (0, first))
+            changed[category, int(start)] = (n + own, first)
         held.update(changed)
+        over = {w: None for w, (_, first) in held.items() if (first + self.limit if self.limit is not None else w[1] + self.size + self.grace) <= now}
+        # Each access to the state is a call of its own, so windows that open and end within one batch make none.
         for window, value in changed.items():
-            self.windows.updateValue(window, value)
-        over = [w for w, (_, first) in held.items() if (first + self.limit if self.limit is not None else w[1] + self.size + self.grace) <= now]
+            if window not in over:
+                self.windows.updateValue(window, value)
         for window in over:
-            self.windows.removeKey(window)
+            if window in stored:
+                self.windows.removeKey(window)
         yield pd.DataFrame([(c, s, s + self.size, held[c, s][0]) for c, s in (changed if self.limit is None else over)],
                            columns=["category", "window_start_ms", "window_end_ms", "n"])
 

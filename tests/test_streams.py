@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +110,41 @@ def test_windows_held_at_the_end(spark, data_dir):
     found = {(r.category, r.window_start_ms): r.n for r in windows.stopped_window_stream(spark, data_dir).collect()}
     want = Counter(r[2:4] for r in counts)
     assert found == {w: n for w, n in want.items() if w not in emitted}
+
+
+class CountedState:
+    """A value or map in memory that stands in for the state store and counts the changes made to it."""
+
+    def __init__(self, *_):
+        self.held, self.changes = {}, 0
+
+    def exists(self):
+        return bool(self.held)
+
+    def get(self):
+        return self.held[None]
+
+    def update(self, value):
+        self.held[None] = value
+
+    def iterator(self):
+        return iter(list(self.held.items()))
+
+    def updateValue(self, key, value):
+        self.changes += 1
+        self.held[key] = value
+
+    def removeKey(self, key):
+        self.changes += 1
+        del self.held[key]
+
+
+def test_windows_that_end_within_a_batch_leave_the_state_alone():
+    counts = windows.WindowCounts()
+    counts.clock, counts.read, counts.windows = CountedState(), CountedState(), CountedState()
+    times = [range(0, 400_000, 1000), range(400_000, 402_000, 1000)]
+    batches = [pd.DataFrame({"partition": 0, "offset": t, "category": "a", "t_ms": t, "r_ms": t}) for t in times]
+    first, second = ([tuple(r) for out in counts.handleInputRows((0,), iter([b]), None) for r in out.itertuples(index=False)] for b in batches)
+    assert first == [("a", start, start + 4000, 4) for start in range(0, 400_000, 4000)]
+    assert second == [("a", 400_000, 404_000, 2)]
+    assert counts.windows.held == {("a", 400_000): (2, 400_000)} and counts.windows.changes == 3
