@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQueryException
 from tallystream.operators import errors as E
 from tallystream.operators.clusters import clusterable, clusters
 from tallystream.operators.records import with_payload
-from tallystream.session import fresh_dir
+from tallystream.session import broadcast_if_small, fresh_dir, materialize
 from tallystream.sources.log import RECORD_DDL, epoch_ms, read_table
 from tallystream.streaming.storage import BatchLog, exists, write_marker
 
@@ -99,6 +99,17 @@ def stream_watermark_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- resumable routing --------------------------------------------------------------------
 
+def replies_within(replies: DataFrame, records: DataFrame) -> DataFrame:
+    """The replies between the first and the last of these records in each log partition.
+
+    A micro-batch holds a short stretch of each partition, so most replies are left
+    out before any is shuffled.
+    """
+    log = ["topic", "partition"]
+    ends = broadcast_if_small(materialize(records.groupBy(*log).agg(F.min("offset").alias("_first"), F.max("offset").alias("_last"))))
+    return replies.join(ends, log).where(F.col("offset").between(F.col("_first"), F.col("_last"))).select(replies.columns)
+
+
 class RoutingBatches:
     """foreachBatch handler for the routing job with two outputs and a commit marker.
 
@@ -110,6 +121,7 @@ class RoutingBatches:
     """
 
     OUT = "partition int, offset bigint, route string, key string, value string, cause string"
+    ROUTED = ("partition", "offset", "key", "value", "route", "result_value", "error_message")
 
     def __init__(self, spark: SparkSession, root: str, replies: DataFrame, closure: DataFrame,
                  crash_between_writes: set[int] = frozenset()):
@@ -122,7 +134,9 @@ class RoutingBatches:
         if self.log.is_committed(batch_id):
             return
         recs = self.log.first_deliveries(batch_df, batch_id).dropDuplicates(["partition", "offset"])
-        o = E.call_outcomes(recs, self.replies, self.closure)
+        o = E.call_outcomes(recs, replies_within(self.replies, recs), self.closure)
+        self.log.write("outcomes", batch_id, o.select(*self.ROUTED))  # found once, for all that is written below
+        o = self.log.spark.read.schema(o.select(*self.ROUTED).schema).parquet(f"{self.log.root}/outcomes/batch_id={batch_id}")
         stops_before = self.log.read("stops", "partition int, fatal_offset bigint", before=batch_id)
         o = o.join(stops_before.select("partition").distinct(), "partition", "left_anti")
         kept = E.stop_on_fatal(o)

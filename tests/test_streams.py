@@ -148,3 +148,11 @@ def test_windows_that_end_within_a_batch_leave_the_state_alone():
     assert first == [("a", start, start + 4000, 4) for start in range(0, 400_000, 4000)]
     assert second == [("a", 400_000, 404_000, 2)]
     assert counts.windows.held == {("a", 400_000): (2, 400_000)} and counts.windows.changes == 3
+
+
+def test_batches_take_only_the_replies_between_their_records(spark):
+    replies = spark.createDataFrame([("t", p, o, 1) for p in (0, 1) for o in range(100)], "topic string, partition int, offset long, attempt int")
+    records = spark.createDataFrame([("t", 0, 40), ("t", 0, 45), ("t", 1, 7)], "topic string, partition int, offset long")
+    found = S.replies_within(replies, records)
+    assert found.columns == replies.columns
+    assert rows(found, ["partition", "offset"]) == {*((0, o) for o in range(40, 46)), (1, 7)}
